@@ -134,7 +134,8 @@ def replay(events: DataFrame, initial: DataFrame, keys: list[str], width: Column
           .checkpoint(eager=True))
     need_values = with_values or log_condition is not None
     role = F.col("role")
-    for _ in range(MAX_ROUNDS):
+    coupled = log_condition is not None or ev.where(role == "out").limit(1).count() > 0
+    for _ in range(MAX_ROUNDS if coupled else 0):
         scanned = _scan_state(ev, keys, width, log_condition is not None)
         moves = (scanned.where(role.isin("out", "in"))
                  .groupBy("seq")
@@ -159,7 +160,8 @@ def replay(events: DataFrame, initial: DataFrame, keys: list[str], width: Column
         if not changed:
             break
     else:
-        raise RuntimeError("change replay did not converge")
+        if coupled:
+            raise RuntimeError("change replay did not converge")
 
     final = _scan_state(ev, keys, width, need_values)
     if need_values:
