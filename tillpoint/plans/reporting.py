@@ -16,6 +16,7 @@ from tillpoint import schemas
 from tillpoint.operators import export, pricing, reports, search
 from tillpoint.plans.state import LoadedState
 from tillpoint.session import fresh_dir
+from tillpoint.sources.tables import TableStore
 
 
 def _tables(state: LoadedState):
@@ -105,6 +106,37 @@ def calculate_totals(spark: SparkSession, root: str, warehouse: str | None = Non
         "order_id", "customer_id", "total_price")
 
 
+def _write_totals(store: TableStore, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    store.write("order_line", lines, schemas.ORDER_LINE)
+    version = store.write("orders", orders, schemas.ORDERS)
+    return store.read("orders", schemas.ORDERS, version).select(
+        "order_id", "customer_id", "total_price")
+
+
+def fill_missing_totals(store: TableStore, lines: DataFrame, orders: DataFrame,
+                        products: DataFrame) -> DataFrame:
+    """Fill-only totals job on stored, partly priced tables.
+
+    ``lines`` and ``orders`` are the stored order_line and orders tables;
+    only their gaps are filled from the catalogue ``products``. Writes new
+    order_line and orders versions and returns the orders written.
+    """
+    filled, totalled = pricing.fill_missing_totals(lines, orders, products)
+    return _write_totals(store, filled, totalled)
+
+
+def recalculate_totals(store: TableStore, lines: DataFrame, orders: DataFrame,
+                       products: DataFrame) -> DataFrame:
+    """Overwrite totals job on stored, partly priced tables.
+
+    Missing unit prices come from the catalogue, every line total is
+    recomputed from the stored unit price, and orders without lines keep
+    their stored total. Writes new order_line and orders versions.
+    """
+    repriced, totalled = pricing.recalculate_totals(lines, orders, products)
+    return _write_totals(store, repriced, totalled)
+
+
 # --- documents ---
 
 def order_items(spark: SparkSession, root: str) -> DataFrame:
