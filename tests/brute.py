@@ -138,3 +138,117 @@ def apply_lines(changes, lines: dict, orders: set, product_at):
             c["after"] = priced(c["after"], c)
         priced_changes.append(c)
     return apply_keyed(priced_changes, lines, ("order_id", "product_id"), lambda k: True, refs_ok)
+
+
+def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: dict):
+    """All four change sets in one seq order, each check against the current state.
+
+    Returns (products, customers, orders, lines, history), keyed like the inputs.
+    """
+    P, C, O, L = dict(products), dict(customers), dict(orders), dict(lines)
+    per_product, per_order, per_customer = {}, {}, {}
+
+    def bump(counter, k, d):
+        if k is not None:
+            counter[k] = counter.get(k, 0) + d
+
+    for (o, p) in L:
+        bump(per_product, p, 1)
+        bump(per_order, o, 1)
+    for o in O.values():
+        bump(per_customer, o["customer_id"], 1)
+    logged, history = set(), []
+    merged = sorted(((c, s) for s in KEYS for c in valid_changes(root, s)), key=lambda t: t[0]["seq"])
+    for c, source in merged:
+        b, a, op = c["before"], c["after"], c["op"]
+        if source == "product_changes":
+            if op == "I":
+                if a["product_id"] not in P:
+                    P[a["product_id"]] = a
+            elif op == "D":
+                k = b["product_id"]
+                if k in P and not per_product.get(k) and k not in logged:
+                    del P[k]
+            elif b["product_id"] == a["product_id"]:
+                k = a["product_id"]
+                if k in P:
+                    old = P[k]["price"]
+                    P[k] = a
+                    if old is not None and a["price"] is not None and old != a["price"]:
+                        history.append((c["seq"], k, c["ts"], old, a["price"]))
+                        logged.add(k)
+            else:
+                k1, k2 = b["product_id"], a["product_id"]
+                if k1 in P and k2 not in P and not per_product.get(k1) and k1 not in logged:
+                    del P[k1]
+                    P[k2] = a
+        elif source == "customer_changes":
+            k1 = None if b is None else (b["customer_id"],)
+            k2 = None if a is None else (a["customer_id"],)
+            if op == "I":
+                if k2 not in C:
+                    C[k2] = a
+            elif op == "D":
+                if k1 in C and not per_customer.get(k1[0]):
+                    del C[k1]
+            elif k1 == k2:
+                if k1 in C:
+                    C[k1] = a
+            elif k1 in C and k2 not in C and not per_customer.get(k1[0]):
+                del C[k1]
+                C[k2] = a
+        elif source == "order_changes":
+            k1 = None if b is None else (b["order_id"],)
+            k2 = None if a is None else (a["order_id"],)
+            refs = a is not None and (a["customer_id"] is None or (a["customer_id"],) in C)
+            if op == "I":
+                if k2 not in O and refs:
+                    O[k2] = a
+                    bump(per_customer, a["customer_id"], 1)
+            elif op == "D":
+                if k1 in O and not per_order.get(k1[0]):
+                    bump(per_customer, O.pop(k1)["customer_id"], -1)
+            elif k1 == k2:
+                if k1 in O and refs:
+                    bump(per_customer, O[k1]["customer_id"], -1)
+                    O[k1] = a
+                    bump(per_customer, a["customer_id"], 1)
+            elif k1 in O and k2 not in O and not per_order.get(k1[0]) and refs:
+                bump(per_customer, O.pop(k1)["customer_id"], -1)
+                O[k2] = a
+                bump(per_customer, a["customer_id"], 1)
+        else:
+            k1 = None if b is None else (b["order_id"], b["product_id"])
+            k2 = None if a is None else (a["order_id"], a["product_id"])
+            row = None
+            if a is not None:
+                price = P[a["product_id"]]["price"] if a["product_id"] in P else None
+                q = a["quantity"]
+                total = None if price is None or q is None else (price * q).quantize(Decimal("0.01"))
+                row = {"order_id": a["order_id"], "product_id": a["product_id"], "quantity": q,
+                       "unit_price": price, "total_price": total}
+            refs = a is not None and (a["order_id"],) in O and a["product_id"] in P
+
+            def add(k):
+                L[k] = row
+                bump(per_order, k[0], 1)
+                bump(per_product, k[1], 1)
+
+            def remove(k):
+                del L[k]
+                bump(per_order, k[0], -1)
+                bump(per_product, k[1], -1)
+
+            if op == "I":
+                if k2 not in L and refs:
+                    add(k2)
+            elif op == "D":
+                if k1 in L:
+                    remove(k1)
+            elif k1 == k2:
+                if k1 in L and refs:
+                    L[k1] = row
+            elif k1 in L and k2 not in L and refs:
+                remove(k1)
+                add(k2)
+    return P, C, O, L, history

@@ -136,3 +136,23 @@ def test_summaries_equal_full_rebuild(spark, world):
     ]
     for incremental, full in cases:
         assert rows_of(incremental.collect()) == rows_of(full.collect())
+
+
+def test_summary_after_all_changes(spark, world):
+    P, C, O, L, _ = brute.apply_all(world["root"], world["products"], world["customers"],
+                                    world["orders"], world["lines"])
+    frame = {
+        "products": (P.values(), "product_id bigint, app string, price decimal(12,2)"),
+        "customers": (C.values(), "customer_id bigint, first_name string, last_name string, "
+                                  "email string, address string, birth_date date, zip int"),
+        "orders": (O.values(), "order_id bigint, customer_id bigint"),
+        "lines": (L.values(), "order_id bigint, product_id bigint, quantity int, "
+                              "unit_price decimal(12,2), total_price decimal(18,2)"),
+    }
+    dfs = {}
+    for name, (rows, schema) in frame.items():
+        cols = [c.split()[0] for c in schema.split(", ")]
+        dfs[name] = spark.createDataFrame([tuple(r[c] for c in cols) for r in rows], schema)
+    want = reports.product_customers(dfs["products"], dfs["lines"], dfs["orders"], dfs["customers"])
+    got = jobs.summary_after_all_changes(spark, world["root"])
+    assert rows_of(got.collect()) == rows_of(want.collect())

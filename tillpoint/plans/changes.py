@@ -20,6 +20,7 @@ from tillpoint.operators import changes as ch
 from tillpoint.operators import reports, summary
 from tillpoint.operators.replay import Replayed, change_events, replay
 from tillpoint.operators.scan import Scan, as_of, chunk_width, prefix_scan
+from tillpoint.plans.combined import CombinedReplay, Tables
 from tillpoint.plans.state import LoadedState
 
 SOURCES = ["product_changes", "customer_changes", "order_changes", "line_changes"]
@@ -173,6 +174,13 @@ class ChangeState(LoadedState):
                  .otherwise(F.col("_sum")))
         return j.select("order_id", "customer_id", total.cast("decimal(18,2)").alias("total_price"))
 
+    # --- all four change sets together ---
+
+    @cached_property
+    def combined(self) -> CombinedReplay:
+        start = Tables(self.products, self.customers, self.totalled_orders, self.priced_lines)
+        return CombinedReplay(start, {s: self.valid(s) for s in SOURCES}, self.width)
+
     # --- summary ---
 
     @cached_property
@@ -346,3 +354,19 @@ def summary_after_customer_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_after_order_changes(spark: SparkSession, root: str) -> DataFrame:
     return ChangeState(spark, root).summary_after_orders()
+
+
+def summary_after_all_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Apply all four change sets in global seq order; write every table and the summary."""
+    state = ChangeState(spark, root, warehouse)
+    combined = state.combined
+    final = combined.final
+    store = state.store
+    store.write("product", final.products, schemas.PRODUCT)
+    store.write("customer", final.customers, schemas.CUSTOMER)
+    store.write("order_line", final.lines, schemas.ORDER_LINE)
+    store.write("orders", final.orders, schemas.ORDERS)
+    store.append("price_history", combined.price_history, schemas.PRICE_HISTORY, part="all_changes")
+    version = store.write("product_summary", combined.summary(state.loaded_summary, final),
+                          schemas.PRODUCT_SUMMARY)
+    return store.read("product_summary", schemas.PRODUCT_SUMMARY, version)
