@@ -113,28 +113,25 @@ class CombinedReplay:
 
     # --- one round ---
 
-    def _replay_all(self, flags: dict[str, DataFrame]) -> dict[str, Replayed]:
-        """Replay every table under ``flags``; lines are priced from this round's products."""
-        def with_ok(events: DataFrame, source: str) -> DataFrame:
-            return (events.join(flags[source], ["seq", "role"], "left")
-                    .withColumn("ok", F.coalesce("ok", F.lit(True))))
-
+    def _replay(self, source: str, flags: DataFrame, products: Replayed | None) -> Replayed:
+        """Replay one table under its ``flags``; lines are priced from ``products``."""
         s = self.start
-        products = replay(with_ok(self.events["product_changes"], "product_changes"),
-                          self._init_rows(s.products, ["product_id"], schemas.PRODUCT),
-                          ["product_id"], self.width, log_condition=_price_changed)
-        return {
-            "product_changes": products,
-            "customer_changes": replay(with_ok(self.events["customer_changes"], "customer_changes"),
-                                       self._init_rows(s.customers, ["customer_id"], schemas.CUSTOMER),
-                                       ["customer_id"], self.width),
-            "order_changes": replay(with_ok(self.events["order_changes"], "order_changes"),
-                                    self._init_rows(s.orders, ["order_id"], schemas.ORDER_ROW),
-                                    ["order_id"], self.width, with_values=True),
-            "line_changes": replay(with_ok(self._priced_lines(products), "line_changes"),
-                                   self._init_rows(s.lines, ["order_id", "product_id"], schemas.ORDER_LINE),
-                                   ["order_id", "product_id"], self.width),
-        }
+        events = self._priced_lines(products) if source == "line_changes" else self.events[source]
+        events = (events.join(flags, ["seq", "role"], "left")
+                  .withColumn("ok", F.coalesce("ok", F.lit(True))))
+        if source == "product_changes":
+            rep = replay(events, self._init_rows(s.products, ["product_id"], schemas.PRODUCT),
+                         ["product_id"], self.width, log_condition=_price_changed)
+        elif source == "customer_changes":
+            rep = replay(events, self._init_rows(s.customers, ["customer_id"], schemas.CUSTOMER),
+                         ["customer_id"], self.width)
+        elif source == "order_changes":
+            rep = replay(events, self._init_rows(s.orders, ["order_id"], schemas.ORDER_ROW),
+                         ["order_id"], self.width, with_values=True)
+        else:
+            rep = replay(events, self._init_rows(s.lines, ["order_id", "product_id"], schemas.ORDER_LINE),
+                         ["order_id", "product_id"], self.width)
+        return Replayed(rep.events.checkpoint(eager=True), rep.table)
 
     def _priced_lines(self, products: Replayed) -> DataFrame:
         """Line events with their value priced at the product price in force."""
@@ -155,44 +152,48 @@ class CombinedReplay:
         removes = removes.withColumn("value", F.lit(None).cast(adds.schema["value"].dataType))
         return adds.unionByName(removes)
 
-    def _flags(self, reps: dict[str, Replayed]) -> dict[str, DataFrame]:
-        """(seq, role, ok) per event of each table, from the other tables' replays."""
-        w = self.width
+    def _line_deltas(self, reps: dict[str, Replayed]) -> DataFrame:
         role = F.col("role")
-        applied = F.col("applied")
-        p_ev, c_ev, o_ev, l_ev = (reps[s].events for s in
-                                  ("product_changes", "customer_changes", "order_changes", "line_changes"))
-
-        # Running line counts per product and per order.
-        line_deltas = l_ev.where(applied & role.isin("ins", "in", "del", "out")).select(
+        l_ev = reps["line_changes"].events
+        return l_ev.where(F.col("applied") & role.isin("ins", "in", "del", "out")).select(
             "seq", "order_id", "product_id",
             F.when(role.isin("ins", "in"), F.lit(1)).otherwise(F.lit(-1)).cast("bigint").alias("d"))
 
-        # Products: deletes need no line and no earlier history.
-        p_rm = p_ev.where(role.isin(*REMOVES)).select("seq", "role", "product_id")
-        p_n = counts_as_of(p_rm, line_deltas, self._line_counts0["product_id"], "product_id", w)
+    def _product_flags(self, reps: dict[str, Replayed]) -> DataFrame:
+        """Product deletes and key moves need no line and no earlier history."""
+        role = F.col("role")
+        p_rm = reps["product_changes"].events.where(role.isin(*REMOVES)).select("seq", "role", "product_id")
+        p_n = counts_as_of(p_rm, self._line_deltas(reps), self._line_counts0["product_id"],
+                           "product_id", self.width)
         p_ok = p_rm.join(p_n, ["seq", "product_id"], "left").withColumn("ok", F.col("n") == 0)
         if self.start.history_products is not None:
             logged = self.start.history_products.select("product_id").distinct().withColumn("_h", F.lit(True))
             p_ok = p_ok.join(logged, "product_id", "left").withColumn("ok", F.col("ok") & F.col("_h").isNull())
-        p_flags = p_ok.select("seq", "role", "ok")
+        return p_ok.select("seq", "role", "ok")
 
-        # Customers: deletes need no order.
+    def _customer_flags(self, reps: dict[str, Replayed]) -> DataFrame:
+        """Customer deletes and key moves need no order."""
+        role = F.col("role")
+        o_app = reps["order_changes"].events.where(F.col("applied"))
         old_c = F.col("value_before.customer_id")
         new_c = F.col("value.customer_id")
-        o_app = o_ev.where(applied)
         order_deltas = reduce(DataFrame.unionByName, [
             o_app.where(role.isin("ins", "in", "upd")).select("seq", new_c.alias("customer_id"),
                                                                F.lit(1).cast("bigint").alias("d")),
             o_app.where(role.isin("del", "out", "upd")).select("seq", old_c.alias("customer_id"),
                                                                 F.lit(-1).cast("bigint").alias("d")),
         ]).where(F.col("customer_id").isNotNull())
-        c_rm = c_ev.where(role.isin(*REMOVES)).select("seq", "role", "customer_id")
-        c_n = counts_as_of(c_rm, order_deltas, self._orders_per_customer0, "customer_id", w)
-        c_flags = (c_rm.join(c_n, ["seq", "customer_id"], "left")
-                   .select("seq", "role", (F.col("n") == 0).alias("ok")))
+        c_rm = reps["customer_changes"].events.where(role.isin(*REMOVES)).select("seq", "role", "customer_id")
+        c_n = counts_as_of(c_rm, order_deltas, self._orders_per_customer0, "customer_id", self.width)
+        return (c_rm.join(c_n, ["seq", "customer_id"], "left")
+                .select("seq", "role", (F.col("n") == 0).alias("ok")))
 
-        # Orders: inserts and updates need their buyer; deletes need no line.
+    def _order_flags(self, reps: dict[str, Replayed]) -> DataFrame:
+        """Order inserts and updates need their buyer; deletes and moves need no line."""
+        role = F.col("role")
+        w = self.width
+        o_ev = reps["order_changes"].events
+        new_c = F.col("value.customer_id")
         cust_tl = _timeline(reps["customer_changes"], "customer_id", F.col("exists_after"))
         cust0 = self.start.customers.select("customer_id", F.lit(True).alias("state"))
         o_add = (o_ev.where(role.isin(*ADDS) & new_c.isNotNull())
@@ -200,37 +201,61 @@ class CombinedReplay:
         o_add_ok = (as_of(o_add, cust_tl, cust0, ["customer_id"], "seq", w)
                     .select("seq", "role", F.coalesce("state", F.lit(False)).alias("ok")))
         o_rm = o_ev.where(role.isin(*REMOVES)).select("seq", "role", "order_id")
-        o_n = counts_as_of(o_rm, line_deltas, self._line_counts0["order_id"], "order_id", w)
+        o_n = counts_as_of(o_rm, self._line_deltas(reps), self._line_counts0["order_id"], "order_id", w)
         o_rm_ok = o_rm.join(o_n, ["seq", "order_id"], "left").select("seq", "role", (F.col("n") == 0).alias("ok"))
-        o_flags = o_add_ok.unionByName(o_rm_ok)
+        return o_add_ok.unionByName(o_rm_ok)
 
-        # Lines: inserts and updates need their order and product.
+    def _line_flags(self, reps: dict[str, Replayed]) -> DataFrame:
+        """Line inserts, updates and move targets need their order and product."""
+        role = F.col("role")
+        w = self.width
         ord_tl = _timeline(reps["order_changes"], "order_id", F.col("exists_after"))
         ord0 = self.start.orders.select("order_id", F.lit(True).alias("state"))
         prod_tl = _timeline(reps["product_changes"], "product_id", F.col("exists_after"))
         prod0 = self.start.products.select("product_id", F.lit(True).alias("state"))
-        l_add = l_ev.where(role.isin(*ADDS)).select("seq", "role", "order_id", "product_id")
+        l_add = reps["line_changes"].events.where(role.isin(*ADDS)).select("seq", "role", "order_id", "product_id")
         with_order = (as_of(l_add, ord_tl, ord0, ["order_id"], "seq", w)
                       .withColumnRenamed("state", "_order"))
         with_both = as_of(with_order, prod_tl, prod0, ["product_id"], "seq", w)
-        l_flags = with_both.select("seq", "role", (F.coalesce("_order", F.lit(False))
-                                                   & F.coalesce("state", F.lit(False))).alias("ok"))
-        return {"product_changes": p_flags, "customer_changes": c_flags,
-                "order_changes": o_flags, "line_changes": l_flags}
+        return with_both.select("seq", "role", (F.coalesce("_order", F.lit(False))
+                                                & F.coalesce("state", F.lit(False))).alias("ok"))
 
     @cached_property
     def replays(self) -> dict[str, Replayed]:
+        """Replays under stable flags.
+
+        A round replays only the tables whose flags changed (lines also when
+        the products were replayed, for their prices) and recomputes only the
+        flags that read a replayed table.
+        """
+        order = ["product_changes", "customer_changes", "order_changes", "line_changes"]
+        reads = {"product_changes": {"line_changes"},
+                 "customer_changes": {"order_changes"},
+                 "order_changes": {"customer_changes", "line_changes"},
+                 "line_changes": {"order_changes", "product_changes"}}
+        compute = {"product_changes": self._product_flags, "customer_changes": self._customer_flags,
+                   "order_changes": self._order_flags, "line_changes": self._line_flags}
         flags = {s: self.events[s].limit(0).select("seq", "role", F.lit(True).alias("ok"))
                  for s in self.events}
+        reps: dict[str, Replayed] = {}
+        dirty = set(order)
         for _ in range(MAX_ROUNDS):
-            reps = self._replay_all(flags)
-            nxt = {s: f.checkpoint(eager=True) for s, f in self._flags(reps).items()}
-            changed = any(
-                nxt[s].join(flags[s].withColumnRenamed("ok", "_was"), ["seq", "role"], "left")
-                .where(~F.coalesce("_was", F.lit(True)).eqNullSafe(F.col("ok"))).limit(1).count()
-                for s in nxt)
-            flags = nxt
-            if not changed:
+            replayed = set()
+            for s in order:
+                if s in dirty or (s == "line_changes" and "product_changes" in replayed):
+                    reps[s] = self._replay(s, flags[s], reps.get("product_changes"))
+                    replayed.add(s)
+            dirty = set()
+            for s in order:
+                if not reads[s] & replayed:
+                    continue
+                nxt = compute[s](reps).checkpoint(eager=True)
+                diff = (nxt.join(flags[s].withColumnRenamed("ok", "_was"), ["seq", "role"], "full")
+                        .where(~F.coalesce("_was", F.lit(True)).eqNullSafe(F.coalesce("ok", F.lit(True)))))
+                if diff.limit(1).count():
+                    dirty.add(s)
+                flags[s] = nxt
+            if not dirty:
                 return reps
         raise RuntimeError("combined change replay did not converge")
 
