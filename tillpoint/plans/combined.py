@@ -84,9 +84,17 @@ def _timeline(rep: Replayed, key: str, state: Column) -> DataFrame:
 class CombinedReplay:
     """Replay the valid changes of all four tables over ``start``."""
 
-    def __init__(self, start: Tables, valid: dict[str, DataFrame], width: Column):
+    def __init__(self, start: Tables, valid: dict[str, DataFrame], width: Column,
+                 fixed_references: Tables | None = None):
+        """With ``fixed_references``, each table's changes are checked the way
+        the single-table jobs check them: deletes are restricted, and parents
+        looked up, in that fixed state instead of the running one; only a
+        line's product is looked up in the running product state.
+        """
         self.start = start
         self.width = width
+        self.refs = fixed_references or start
+        self.coupled = fixed_references is None
         spark = start.products.sparkSession
         checkpoint_dir(spark)
         self.events = {
@@ -103,12 +111,12 @@ class CombinedReplay:
 
     @cached_property
     def _line_counts0(self) -> dict[str, DataFrame]:
-        lines = self.start.lines
+        lines = self.refs.lines
         return {k: lines.groupBy(k).agg(F.count(F.lit(1)).alias("n0")) for k in ("product_id", "order_id")}
 
     @cached_property
     def _orders_per_customer0(self) -> DataFrame:
-        return (self.start.orders.where(F.col("customer_id").isNotNull())
+        return (self.refs.orders.where(F.col("customer_id").isNotNull())
                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n0")))
 
     # --- one round ---
@@ -152,9 +160,13 @@ class CombinedReplay:
         removes = removes.withColumn("value", F.lit(None).cast(adds.schema["value"].dataType))
         return adds.unionByName(removes)
 
+    def _live(self, df: DataFrame) -> DataFrame:
+        """``df`` when checks read the running state, else no rows."""
+        return df if self.coupled else df.limit(0)
+
     def _line_deltas(self, reps: dict[str, Replayed]) -> DataFrame:
         role = F.col("role")
-        l_ev = reps["line_changes"].events
+        l_ev = self._live(reps["line_changes"].events)
         return l_ev.where(F.col("applied") & role.isin("ins", "in", "del", "out")).select(
             "seq", "order_id", "product_id",
             F.when(role.isin("ins", "in"), F.lit(1)).otherwise(F.lit(-1)).cast("bigint").alias("d"))
@@ -174,7 +186,7 @@ class CombinedReplay:
     def _customer_flags(self, reps: dict[str, Replayed]) -> DataFrame:
         """Customer deletes and key moves need no order."""
         role = F.col("role")
-        o_app = reps["order_changes"].events.where(F.col("applied"))
+        o_app = self._live(reps["order_changes"].events).where(F.col("applied"))
         old_c = F.col("value_before.customer_id")
         new_c = F.col("value.customer_id")
         order_deltas = reduce(DataFrame.unionByName, [
@@ -194,8 +206,8 @@ class CombinedReplay:
         w = self.width
         o_ev = reps["order_changes"].events
         new_c = F.col("value.customer_id")
-        cust_tl = _timeline(reps["customer_changes"], "customer_id", F.col("exists_after"))
-        cust0 = self.start.customers.select("customer_id", F.lit(True).alias("state"))
+        cust_tl = self._live(_timeline(reps["customer_changes"], "customer_id", F.col("exists_after")))
+        cust0 = self.refs.customers.select("customer_id", F.lit(True).alias("state"))
         o_add = (o_ev.where(role.isin(*ADDS) & new_c.isNotNull())
                  .select("seq", "role", new_c.alias("customer_id")))
         o_add_ok = (as_of(o_add, cust_tl, cust0, ["customer_id"], "seq", w)
@@ -209,8 +221,8 @@ class CombinedReplay:
         """Line inserts, updates and move targets need their order and product."""
         role = F.col("role")
         w = self.width
-        ord_tl = _timeline(reps["order_changes"], "order_id", F.col("exists_after"))
-        ord0 = self.start.orders.select("order_id", F.lit(True).alias("state"))
+        ord_tl = self._live(_timeline(reps["order_changes"], "order_id", F.col("exists_after")))
+        ord0 = self.refs.orders.select("order_id", F.lit(True).alias("state"))
         prod_tl = _timeline(reps["product_changes"], "product_id", F.col("exists_after"))
         prod0 = self.start.products.select("product_id", F.lit(True).alias("state"))
         l_add = reps["line_changes"].events.where(role.isin(*ADDS)).select("seq", "role", "order_id", "product_id")

@@ -84,6 +84,25 @@ class TableStore:
             df = df.select(*schema.fieldNames())
         return df
 
+    def read_at(self, name: str, schema: T.StructType | None, upto: int) -> DataFrame:
+        """The newest complete version of a table that is not newer than ``upto``."""
+        known = [v for v in self.versions(name) if v <= upto]
+        if not known:
+            raise FileNotFoundError(f"table {name} has no version up to {upto} in {self.root}")
+        return self.read(name, schema, known[-1])
+
+    def read_parts(self, name: str, schema: T.StructType, before: str) -> DataFrame:
+        """Rows of an append-only table from the parts named before ``before``.
+
+        An empty table when nothing was appended yet.
+        """
+        base = f"{self._table_dir(name)}/v=0"
+        if not path_exists(self.spark, f"{base}/_SUCCESS"):
+            return self.spark.createDataFrame([], schema)
+        part_schema = T.StructType(schema.fields + [T.StructField("part", T.StringType())])
+        df = self.spark.read.schema(part_schema).option("basePath", base).parquet(base)
+        return df.where(F.col("part") < F.lit(before)).select(*schema.fieldNames())
+
     def write(self, name: str, df: DataFrame, schema: T.StructType | None = None,
               version: int | None = None) -> int:
         """Write ``df`` as a new version and return its number.
