@@ -174,7 +174,7 @@ class CombinedReplay:
     def _product_flags(self, reps: dict[str, Replayed]) -> DataFrame:
         """Product deletes and key moves need no line and no earlier history."""
         role = F.col("role")
-        p_rm = reps["product_changes"].events.where(role.isin(*REMOVES)).select("seq", "role", "product_id")
+        p_rm = self.events["product_changes"].where(role.isin(*REMOVES)).select("seq", "role", "product_id")
         p_n = counts_as_of(p_rm, self._line_deltas(reps), self._line_counts0["product_id"],
                            "product_id", self.width)
         p_ok = p_rm.join(p_n, ["seq", "product_id"], "left").withColumn("ok", F.col("n") == 0)
@@ -195,7 +195,7 @@ class CombinedReplay:
             o_app.where(role.isin("del", "out", "upd")).select("seq", old_c.alias("customer_id"),
                                                                 F.lit(-1).cast("bigint").alias("d")),
         ]).where(F.col("customer_id").isNotNull())
-        c_rm = reps["customer_changes"].events.where(role.isin(*REMOVES)).select("seq", "role", "customer_id")
+        c_rm = self.events["customer_changes"].where(role.isin(*REMOVES)).select("seq", "role", "customer_id")
         c_n = counts_as_of(c_rm, order_deltas, self._orders_per_customer0, "customer_id", self.width)
         return (c_rm.join(c_n, ["seq", "customer_id"], "left")
                 .select("seq", "role", (F.col("n") == 0).alias("ok")))
@@ -204,7 +204,7 @@ class CombinedReplay:
         """Order inserts and updates need their buyer; deletes and moves need no line."""
         role = F.col("role")
         w = self.width
-        o_ev = reps["order_changes"].events
+        o_ev = self.events["order_changes"]
         new_c = F.col("value.customer_id")
         cust_tl = self._live(_timeline(reps["customer_changes"], "customer_id", F.col("exists_after")))
         cust0 = self.refs.customers.select("customer_id", F.lit(True).alias("state"))
@@ -225,41 +225,72 @@ class CombinedReplay:
         ord0 = self.refs.orders.select("order_id", F.lit(True).alias("state"))
         prod_tl = _timeline(reps["product_changes"], "product_id", F.col("exists_after"))
         prod0 = self.start.products.select("product_id", F.lit(True).alias("state"))
-        l_add = reps["line_changes"].events.where(role.isin(*ADDS)).select("seq", "role", "order_id", "product_id")
+        l_add = self.events["line_changes"].where(role.isin(*ADDS)).select("seq", "role", "order_id", "product_id")
         with_order = (as_of(l_add, ord_tl, ord0, ["order_id"], "seq", w)
                       .withColumnRenamed("state", "_order"))
         with_both = as_of(with_order, prod_tl, prod0, ["product_id"], "seq", w)
         return with_both.select("seq", "role", (F.coalesce("_order", F.lit(False))
                                                 & F.coalesce("state", F.lit(False))).alias("ok"))
 
+    def _idle(self, source: str, products: Replayed | None) -> Replayed:
+        """The replay of a table whose changes are not applied (yet): no events, start rows."""
+        ev = self.events[source] if source != "line_changes" or products is None \
+            else self._priced_lines(products)
+        vt = ev.schema["value"].dataType
+        events = ev.limit(0).select(
+            *ev.columns, F.lit(True).alias("ok"), F.lit(False).alias("init_exists"),
+            *[F.lit(None).cast("boolean").alias(c) for c in ("exists_before", "applied", "exists_after")],
+            *[F.lit(None).cast(vt).alias(c) for c in ("value_before", "value_after")])
+        keys = schemas.CHANGE_KEYS[source]
+        start = {"product_changes": (self.start.products, schemas.PRODUCT),
+                 "customer_changes": (self.start.customers, schemas.CUSTOMER),
+                 "order_changes": (self.start.orders, schemas.ORDER_ROW),
+                 "line_changes": (self.start.lines, schemas.ORDER_LINE)}[source]
+        return Replayed(events, self._init_rows(start[0], keys, start[1]))
+
     @cached_property
     def replays(self) -> dict[str, Replayed]:
         """Replays under stable flags.
 
-        A round replays only the tables whose flags changed (lines also when
-        the products were replayed, for their prices) and recomputes only the
-        flags that read a replayed table.
+        The first flags are the checks against the start state. A round
+        replays only the tables whose flags changed (lines also when the
+        products were replayed, for their prices) and recomputes only the
+        flags that read a replayed table. Tables without changes are never
+        replayed.
         """
         order = ["product_changes", "customer_changes", "order_changes", "line_changes"]
-        reads = {"product_changes": {"line_changes"},
-                 "customer_changes": {"order_changes"},
-                 "order_changes": {"customer_changes", "line_changes"},
-                 "line_changes": {"order_changes", "product_changes"}}
+        if self.coupled:
+            reads = {"product_changes": {"line_changes"},
+                     "customer_changes": {"order_changes"},
+                     "order_changes": {"customer_changes", "line_changes"},
+                     "line_changes": {"order_changes", "product_changes"}}
+        else:
+            reads = {"product_changes": set(), "customer_changes": set(), "order_changes": set(),
+                     "line_changes": {"product_changes"}}
         compute = {"product_changes": self._product_flags, "customer_changes": self._customer_flags,
                    "order_changes": self._order_flags, "line_changes": self._line_flags}
-        flags = {s: self.events[s].limit(0).select("seq", "role", F.lit(True).alias("ok"))
-                 for s in self.events}
+        spark = self.start.products.sparkSession
+        probe = reduce(DataFrame.unionByName, [
+            self.events[s].select(F.lit(s).alias("source")).limit(1) for s in order])
+        present = {r.source for r in probe.collect()}
+
         reps: dict[str, Replayed] = {}
-        dirty = set(order)
+        for s in order:
+            reps[s] = self._idle(s, reps.get("product_changes"))
+        flags = {s: compute[s](reps).checkpoint(eager=True) if s in present
+                 else spark.createDataFrame([], "seq bigint, role string, ok boolean")
+                 for s in order}
+        dirty = set(present)
         for _ in range(MAX_ROUNDS):
             replayed = set()
             for s in order:
-                if s in dirty or (s == "line_changes" and "product_changes" in replayed):
-                    reps[s] = self._replay(s, flags[s], reps.get("product_changes"))
+                relies = s == "line_changes" and "product_changes" in replayed and s in present
+                if s in dirty or relies:
+                    reps[s] = self._replay(s, flags[s], reps["product_changes"])
                     replayed.add(s)
             dirty = set()
             for s in order:
-                if not reads[s] & replayed:
+                if s not in present or not reads[s] & replayed:
                     continue
                 nxt = compute[s](reps).checkpoint(eager=True)
                 diff = (nxt.join(flags[s].withColumnRenamed("ok", "_was"), ["seq", "role"], "full")
