@@ -126,7 +126,11 @@ def replay(events: DataFrame, initial: DataFrame, keys: list[str], width: Column
     """
     spark = events.sparkSession
     checkpoint_dir(spark)
-    init = initial.select(*keys, F.col("row").alias("init_value"), F.lit(True).alias("init_exists"))
+    # Only the touched keys' starting rows: the table is filtered by a
+    # semi-join against the (small) set of event keys before the join.
+    touched = events.select(*keys).distinct()
+    init = (initial.join(touched, keys, "left_semi")
+            .select(*keys, F.col("row").alias("init_value"), F.lit(True).alias("init_exists")))
     ev = (events.join(init, keys, "left")
           .withColumn("init_exists", F.coalesce("init_exists", F.lit(False)))
           .withColumn("_dec", F.lit(False))

@@ -119,7 +119,10 @@ def as_of(queries: DataFrame, timeline: DataFrame, initial: DataFrame, keys: lis
     q = q.withColumn("_asof_state", F.lit(None).cast(timeline.schema[state].dataType))
     both = q.unionByName(t.select(*q.columns))
     scanned = prefix_scan(both, keys, order, [Scan("_asof_prev", F.col("_asof_state"))], width)
-    init = initial.select(*keys, F.col(state).alias("_asof_init"))
+    # Only the queried keys' starting states: the (possibly huge) initial
+    # table is filtered by a semi-join before it meets the queries.
+    init = (initial.join(queries.select(*keys).distinct(), keys, "left_semi")
+            .select(*keys, F.col(state).alias("_asof_init")))
     return (scanned.where(F.col(marker))
             .join(init, keys, "left")
             .withColumn(state, F.coalesce("_asof_prev", "_asof_init"))

@@ -109,15 +109,12 @@ class CombinedReplay:
     def _init_rows(self, df: DataFrame, keys: list[str], schema) -> DataFrame:
         return df.select(*keys, F.struct(*[F.col(c) for c in schema.fieldNames()]).alias("row"))
 
-    @cached_property
-    def _line_counts0(self) -> dict[str, DataFrame]:
-        lines = self.refs.lines
-        return {k: lines.groupBy(k).agg(F.count(F.lit(1)).alias("n0")) for k in ("product_id", "order_id")}
-
-    @cached_property
-    def _orders_per_customer0(self) -> DataFrame:
-        return (self.refs.orders.where(F.col("customer_id").isNotNull())
-                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("n0")))
+    @staticmethod
+    def _counts0(rows: DataFrame, key: str, queries: DataFrame) -> DataFrame:
+        """(<key>, n0): rows per queried key value in a start table, semi-joined first."""
+        return (rows.where(F.col(key).isNotNull())
+                .join(queries.select(key).distinct(), key, "left_semi")
+                .groupBy(key).agg(F.count(F.lit(1)).alias("n0")))
 
     # --- one round ---
 
@@ -175,7 +172,7 @@ class CombinedReplay:
         """Product deletes and key moves need no line and no earlier history."""
         role = F.col("role")
         p_rm = self.events["product_changes"].where(role.isin(*REMOVES)).select("seq", "role", "product_id")
-        p_n = counts_as_of(p_rm, self._line_deltas(reps), self._line_counts0["product_id"],
+        p_n = counts_as_of(p_rm, self._line_deltas(reps), self._counts0(self.refs.lines, "product_id", p_rm),
                            "product_id", self.width)
         p_ok = p_rm.join(p_n, ["seq", "product_id"], "left").withColumn("ok", F.col("n") == 0)
         if self.start.history_products is not None:
@@ -196,7 +193,8 @@ class CombinedReplay:
                                                                 F.lit(-1).cast("bigint").alias("d")),
         ]).where(F.col("customer_id").isNotNull())
         c_rm = self.events["customer_changes"].where(role.isin(*REMOVES)).select("seq", "role", "customer_id")
-        c_n = counts_as_of(c_rm, order_deltas, self._orders_per_customer0, "customer_id", self.width)
+        c_n = counts_as_of(c_rm, order_deltas, self._counts0(self.refs.orders, "customer_id", c_rm),
+                           "customer_id", self.width)
         return (c_rm.join(c_n, ["seq", "customer_id"], "left")
                 .select("seq", "role", (F.col("n") == 0).alias("ok")))
 
@@ -213,7 +211,8 @@ class CombinedReplay:
         o_add_ok = (as_of(o_add, cust_tl, cust0, ["customer_id"], "seq", w)
                     .select("seq", "role", F.coalesce("state", F.lit(False)).alias("ok")))
         o_rm = o_ev.where(role.isin(*REMOVES)).select("seq", "role", "order_id")
-        o_n = counts_as_of(o_rm, self._line_deltas(reps), self._line_counts0["order_id"], "order_id", w)
+        o_n = counts_as_of(o_rm, self._line_deltas(reps), self._counts0(self.refs.lines, "order_id", o_rm),
+                           "order_id", w)
         o_rm_ok = o_rm.join(o_n, ["seq", "order_id"], "left").select("seq", "role", (F.col("n") == 0).alias("ok"))
         return o_add_ok.unionByName(o_rm_ok)
 
