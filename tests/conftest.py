@@ -11,11 +11,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from tillpoint.session import get_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from tillpoint.session import get_session
+
     session = get_session("local[8]", 8, {"spark.driver.memory": "8g"})
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillpoint-test-ckpt-"))
     yield session
