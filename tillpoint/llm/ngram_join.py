@@ -23,30 +23,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tillpoint.llm.words import WordTable, hash_words, lower_words, saved, scramble, slices, texts
+from tillpoint.llm.words import hashed_words, saved, scramble, slices, texts
 
 SHINGLE = 5
 PERCENT = 80
-#: At most so many shingles are known as frequent, which bounds their broadcast to 48 MB.
-MOST_FREQUENT = 4_000_000
-LEAST_FREQUENT = 16
-COUNTED_AT_ONCE = 2_000_000
+#: At most so many shingles are known as frequent, which bounds their broadcast to 24 MB.
+MOST_FREQUENT = 2_000_000
+COUNTED_AT_ONCE = 5_000_000
 TILE = 256
+#: In buckets of up to so many texts, Spark lists the pairs; larger ones are cut into tiles.
+SMALL_BUCKET = 16
 #: Size of the bitmap that picks the texts to compare: 8 MB. Beyond some millions of such texts it
 #: lets others pass, which the join after it removes.
 PICK_BITS = 1 << 26
 
 
-def shingle_sets(part: pa.RecordBatch, table: WordTable) -> list[np.ndarray]:
+def shingle_sets(part: pa.RecordBatch) -> list[np.ndarray]:
     """The sorted distinct shingles of each text, as 64-bit hashes."""
-    words, ends = [], [0]
-    for text in part["text"].to_pylist():
-        words += lower_words(text)
-        ends.append(len(words))
-    hashes, = table.rows(words)
+    hashes, starts = hashed_words(part)
     found = fold(hashes, SHINGLE)
-    return [np.unique(found[i:j - SHINGLE + 1]) if j - i >= SHINGLE else fold(hashes[i:j], j - i)
-            for i, j in zip(ends, ends[1:], strict=False)]
+    return [distinct(found[i:j - SHINGLE + 1]) if j - i >= SHINGLE else fold(hashes[i:j], j - i)
+            for i, j in zip(starts, starts[1:], strict=False)]
+
+
+def distinct(x: np.ndarray) -> np.ndarray:
+    x = np.sort(x)
+    return x[np.concatenate([[True], x[1:] != x[:-1]])]
 
 
 def fold(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -60,19 +62,15 @@ def fold(hashes: np.ndarray, size: int) -> np.ndarray:
     return key
 
 
-def word_table() -> WordTable:
-    return WordTable(lambda words: (hash_words(words),))
-
-
 def repeated_shingles(batches):
     """Shingles that several texts of one task share, with the number of these texts."""
     def repeated(held):
         keys, counts = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_pydict({"shingle": keys[counts > 1].view(np.int64),
                                            "texts": counts[counts > 1]})
-    table, held, n = word_table(), [], 0
+    held, n = [], 0
     for part in slices(batches):
-        held += shingle_sets(part, table)
+        held += shingle_sets(part)
         n += len(part) + sum(map(len, held[-len(part):]))
         if n >= COUNTED_AT_ONCE:
             yield repeated(held)
@@ -83,11 +81,12 @@ def repeated_shingles(batches):
 
 def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Frequent shingles, sorted, and their rank by frequency. They only affect speed."""
-    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
-    # A text has at most one shingle for two bytes, so at most MOST_FREQUENT can pass.
-    least = max(LEAST_FREQUENT, size // 2 // MOST_FREQUENT)
-    rows = (texts(docs).mapInArrow(repeated_shingles, "shingle long, texts long")
-            .groupBy("shingle").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least).toArrow())
+    found = saved(texts(docs).mapInArrow(repeated_shingles, "shingle long, texts long")
+                  .groupBy("shingle").agg(F.sum("texts").alias("texts")), "repeated-shingles")
+    least = 2
+    while found.where(F.col("texts") >= least).count() > MOST_FREQUENT:
+        least *= 2
+    rows = found.where(F.col("texts") >= least).toArrow()
     keys, counts = rows["shingle"].to_numpy().view(np.uint64), rows["texts"].to_numpy()
     order = np.argsort(keys)
     keys, counts = keys[order], counts[order]
@@ -97,12 +96,11 @@ def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def first_shingles(frequent):
-    """Size, digest and first shingles of each text's set; frequent ones apart."""
+    """Size, digest, bitmap and first shingles of each text's set; frequent ones apart."""
     def run(batches):
         known, ranks = frequent.value
-        table = word_table()
         for part in slices(batches):
-            sets = shingle_sets(part, table)
+            sets = shingle_sets(part)
             rare, common = [], []
             for x in sets:
                 size = len(x) - (len(x) * PERCENT + 99) // 100 + 1 if len(x) else 0
@@ -116,6 +114,7 @@ def first_shingles(frequent):
             yield pa.RecordBatch.from_pydict({
                 "doc_id": part["doc_id"], "n_shingles": pa.array([len(x) for x in sets], pa.int64()),
                 "digest": [xxhash.xxh3_128_digest(x.tobytes()) for x in sets],
+                "bits": [bitmap(x).tobytes() for x in sets],
                 "rare": pa.array(rare, pa.list_(pa.int64())),
                 "common": pa.array(common, pa.list_(pa.int64()))})
     return run
@@ -129,9 +128,10 @@ def bitmap(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits, bitorder="little").view(np.uint64)
 
 
-def narrow(bits: np.ndarray, words: int) -> np.ndarray:
-    """The same bitmap in fewer words."""
-    return np.bitwise_or.reduce(bits.reshape(-1, words), axis=0)
+def stack(bitmaps: list[bytes], words: int) -> np.ndarray:
+    """Bitmaps of one width as rows of ``words`` words; wider ones are folded."""
+    bits = np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(bitmaps), -1, words)
+    return np.bitwise_or.reduce(bits, axis=1)
 
 
 def reaches(overlap, size_a, size_b):
@@ -147,22 +147,20 @@ def may_reach(a: np.ndarray, b: np.ndarray, size_a, size_b):
 
 
 def pick_sets(picked):
-    """Shingles and bitmaps of the texts whose bit is set in ``picked``."""
+    """Shingles of the texts whose bit is set in ``picked``."""
     def run(batches):
-        bits, table = picked.value, word_table()
+        bits = picked.value
         for batch in batches:
             place = batch["place"].to_numpy(zero_copy_only=False)
             batch = batch.filter(pa.array((bits[place >> 3] >> (place & 7)) & 1 > 0))
             for part in slices([batch]):
-                sets = shingle_sets(part, table)
-                yield pa.RecordBatch.from_pydict({
-                    "id": part["doc_id"], "n": pa.array([len(x) for x in sets], pa.int64()),
-                    "bits": [bitmap(x).tobytes() for x in sets], "shingles": [x.tobytes() for x in sets]})
+                sets = shingle_sets(part)
+                yield pa.RecordBatch.from_pydict({"id": part["doc_id"], "shingles": [x.tobytes() for x in sets]})
     return run
 
 
 def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """id, n, bits and shingles of the texts in ``ids``, without moving the other texts."""
+    """id and shingles of the texts in ``ids``, without moving the other texts."""
     place = lambda c: F.pmod(F.xxhash64(c), F.lit(PICK_BITS))
     rows = (ids.select((place("id") + 1).alias("place"))
             .groupBy(F.expr("bitmap_bucket_number(place)").alias("bucket"))
@@ -172,36 +170,51 @@ def sets_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
         picked[row["bucket"] - 1] = np.frombuffer(row["bits"], np.uint8)
     sent = docs.sparkSession.sparkContext.broadcast(picked.ravel())
     return (texts(docs.withColumn("place", place("doc_id")), "place")
-            .mapInArrow(pick_sets(sent), "id long, n long, bits binary, shingles binary")
+            .mapInArrow(pick_sets(sent), "id long, shingles binary")
             .join(ids, "id", "left_semi"))
 
 
-def check_pairs(column: str, test):
-    def run(batches):
-        for batch in batches:
-            a, b = ([np.frombuffer(x, np.uint64) for x in batch[f"{column}_{side}"].to_pylist()]
-                    for side in "ab")
-            sizes = zip(batch["n_a"].to_pylist(), batch["n_b"].to_pylist(), strict=True)
-            fit = [bool(test(x, y, n, m)) for x, y, (n, m) in zip(a, b, sizes, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
-    return run
-
-
-def bits_allow(a, b, size_a, size_b):
-    words = min(len(a), len(b))
-    return may_reach(narrow(a, words), narrow(b, words), size_a, size_b)
-
+def pairs_by_bits(batches):
+    """Pairs whose sizes and bitmaps leave room for enough overlap."""
+    for batch in batches:
+        a, b = (np.array(batch[c].to_pylist(), object) for c in ("bits_a", "bits_b"))
+        n_a, n_b = (batch[c].to_numpy() for c in ("n_a", "n_b"))
+        widths = np.stack([[len(x) // 8 for x in a], [len(x) // 8 for x in b]], axis=1).reshape(-1, 2)
+        fit = np.zeros(len(batch), bool)
+        for width in np.unique(widths, axis=0):
+            rows = np.flatnonzero((widths == width).all(1))
+            left, right = (stack(x[rows].tolist(), width.min()) for x in (a, b))
+            fit[rows] = may_reach(left, right, n_a[rows], n_b[rows])
+        yield batch.select(["a", "b"]).filter(pa.array(fit))
+
+
+def pairs_by_shingles(batches):
+    """Pairs whose sets really are similar enough."""
+    for batch in batches:
+        fit = []
+        for a, b in zip(batch["shingles_a"], batch["shingles_b"], strict=True):
+            a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
+            fit.append(bool(reaches(len(np.intersect1d(a, b, assume_unique=True)), len(a), len(b))))
+        yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
+
+
+def with_columns_of_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the columns of ``table`` for both ids of each pair (a, b)."""
+    for side in "ab":
+        pairs = pairs.join(table.withColumnsRenamed({c: f"{c}_{side}" for c in table.columns if c != "id"})
+                           .withColumnRenamed("id", side), side)
+    return pairs
 
-def sets_agree(a, b, size_a, size_b):
-    return reaches(len(np.intersect1d(a, b, assume_unique=True)), size_a, size_b)
 
-
-def filter_pairs(pairs: DataFrame, sets: DataFrame, column: str, test) -> DataFrame:
-    """The pairs (a, b) that pass a test of one column of their sets."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
-                                       F.col(column).alias(f"{column}_{side}")), side)
-    return pairs.mapInArrow(check_pairs(column, test), "a long, b long")
+def similar_pairs(docs: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that are similar enough: first by size and bitmap, then by exact overlap."""
+    sized = with_columns_of_both(pairs, sizes.select("id", "n")).where(
+        100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
+    close = saved(with_columns_of_both(sized, sizes.select("id", "bits"))
+                  .mapInArrow(pairs_by_bits, "a long, b long"), "close-pairs")
+    ids = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return saved(with_columns_of_both(close, sets_of(docs, ids))
+                 .mapInArrow(pairs_by_shingles, "a long, b long"), "links")
 
 
 def connect(links: DataFrame) -> DataFrame:
@@ -233,9 +246,9 @@ def connect(links: DataFrame) -> DataFrame:
 
 def compare_tiles(group: pa.Table) -> pa.Table:
     """Unconnected pairs across two tiles whose bitmaps leave room for enough overlap."""
-    bits = [np.frombuffer(x, np.uint64) for x in group["bits"].to_pylist()]
-    words = min(map(len, bits))
-    bits = np.stack([narrow(x, words) for x in bits])
+    bits = group["bits"].to_pylist()
+    words = min(map(len, bits)) // 8
+    bits = np.concatenate([stack([x], words) for x in bits])
     ids, n, component, side = (group[c].to_numpy() for c in ("id", "n", "component", "side"))
     right = np.flatnonzero(side == 1)
     found = []
@@ -246,20 +259,26 @@ def compare_tiles(group: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def tile_pairs(members: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+def open_pairs(members: DataFrame, sizes: DataFrame, components: DataFrame) -> DataFrame:
     """Pairs of texts to compare exactly, from the buckets that hold unconnected texts."""
-    known = (members.join(components, "id", "left")
-             .select("key", "id", F.coalesce("component", "id").alias("component")))
+    known = saved(members.join(components, "id", "left").join(sizes.select("id", "n"), "id")
+                  .select("key", "id", "n", F.coalesce("component", "id").alias("component")), "members")
     buckets = known.groupBy("key").agg(
         F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"),
         F.expr("bit_xor(xxhash64(id))").alias("x"), F.expr("bit_xor(xxhash64(id, 1))").alias("y"))
     # A passage gives a bucket for each of its shingles; buckets with the same texts count once.
-    buckets = buckets.where("low < high").groupBy("rows", "x", "y").agg(F.min("key").alias("key"))
-    band = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)) + 1e-9)
+    buckets = buckets.where("low < high").groupBy("rows", "x", "y").agg(F.min("key").alias("key")).select("key", "rows")
+    known = saved(known.join(buckets, "key"), "open-buckets")
+    small, large = known.where(F.col("rows") <= SMALL_BUCKET), known.where(F.col("rows") > SMALL_BUCKET)
+    other = small.select("key", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "component")])
+    listed = small.join(other, "key").where(
+        (F.col("id") < F.col("id_2")) & (F.col("component") != F.col("component_2"))
+        & (100 * F.least("n", "n_2") >= PERCENT * F.greatest("n", "n_2"))
+    ).select(F.col("id").alias("a"), F.col("id_2").alias("b"))
     # A tile holds texts of one size band; larger bands are dealt into several tiles.
-    dealt = saved(known.join(buckets, "key").join(sets.select("id", "n"), "id").select(
-        "key", "id", "n", "component", band.alias("band"),
-        F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / TILE)).alias("deal")), "tiles")
+    band = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)) + 1e-9)
+    dealt = large.select("key", "id", "n", "component", band.alias("band"),
+                         F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / TILE)).alias("deal"))
     tiles = dealt.groupBy("key", "band", "deal").agg(F.min("component").alias("low"),
                                                      F.max("component").alias("high"))
     other = tiles.select("key", *[F.col(c).alias(f"{c}_2") for c in ("band", "deal", "low", "high")])
@@ -269,9 +288,9 @@ def tile_pairs(members: DataFrame, sets: DataFrame, components: DataFrame) -> Da
     left = dealt.join(pairs, ["key", "band", "deal"]).withColumn("side", F.lit(0))
     right = (dealt.withColumnsRenamed({"band": "band_2", "deal": "deal_2"})
              .join(pairs, ["key", "band_2", "deal_2"]).withColumn("side", F.lit(1)))
-    return (left.unionByName(right).join(sets.select("id", "bits"), "id")
-            .groupBy("key", "band", "deal", "band_2", "deal_2").applyInArrow(compare_tiles, "a long, b long")
-            .distinct())
+    tiled = (left.unionByName(right).join(sizes.select("id", "bits"), "id")
+             .groupBy("key", "band", "deal", "band_2", "deal_2").applyInArrow(compare_tiles, "a long, b long"))
+    return listed.union(tiled).distinct()
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
@@ -284,7 +303,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
     """
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs))
     firsts = saved(texts(docs).mapInArrow(first_shingles(frequent), (
-        "doc_id long, n_shingles long, digest binary, rare array<long>, common array<long>")), "shingles")
+        "doc_id long, n_shingles long, digest binary, bits binary, rare array<long>, common array<long>")), "shingles")
     same = saved(firsts.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id")), "same-sets")
     # From here on, one text stands for all with the same shingles.
     single = firsts.join(same.where("id is not null"), [firsts["doc_id"] == same["id"],
@@ -296,12 +315,11 @@ def group_similar(docs: DataFrame) -> DataFrame:
     common = single.select(F.explode("common").alias("key"), F.col("doc_id").alias("id"))
     common = common.join(common.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")), "key")
     members = saved(rare.unionByName(common).where("hub < last").drop("last"), "buckets")
-    sets = saved(sets_of(docs, members.select("id").distinct()), "sets")
+    sizes = single.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits")
 
     pairs = members.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
-    pairs = filter_pairs(pairs, sets, "bits", bits_allow)
-    links = saved(filter_pairs(pairs, sets, "shingles", sets_agree), "links")
-    more = filter_pairs(tile_pairs(members, sets, connect(links)), sets, "shingles", sets_agree)
+    links = similar_pairs(docs, pairs, sizes)
+    more = similar_pairs(docs, open_pairs(members, sizes, connect(links)), sizes)
     components = connect(links.union(more))
     groups = same.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return firsts.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(

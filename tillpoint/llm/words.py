@@ -7,13 +7,13 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpoint.session import fresh_dir
 
 SLICE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 #: What each byte becomes before words are split: letters and digits in lower case, all bytes of
 #: characters outside ASCII as they are, and a space for the rest.
 WORD_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -46,21 +46,63 @@ def lower_words(text: bytes) -> list[bytes]:
     return text.lower().split()
 
 
+def hashed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of ``lower_words`` of all texts in a slice, and each text's first word and the end.
+
+    Works on the bytes of all texts at once, which is some ten times as fast as word objects.
+    A word's hash sums a number for each byte times a power for its place in the word.
+    """
+    column = part["text"].cast(pa.large_binary())
+    edges = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    if edges[0] == edges[-1]:
+        return np.zeros(0, np.uint64), np.zeros(len(edges), np.int64)
+    data = np.frombuffer(column.buffers()[2], np.uint8)[edges[0]:edges[-1]]
+    edges = edges - edges[0]
+    visible = BYTE_NUMBERS[:, 1].astype(bool)[data]
+    begins = visible.copy()
+    begins[1:] &= ~visible[:-1]
+    edge = edges[edges < len(data)]
+    begins[edge] = visible[edge]
+    starts = np.flatnonzero(begins)
+    hashes = np.empty(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):  # in pieces, as each byte takes several numbers
+        last = max(first + 1, int(np.searchsorted(starts, starts[first] + PIECE_BYTES)))
+        end = starts[last] if last < len(starts) else len(data)
+        own = starts[first:last] - starts[first]
+        place = np.arange(end - starts[first]) - np.repeat(own, np.diff(own, append=end - starts[first]))
+        numbers = BYTE_NUMBERS[:, 0][data[starts[first]:end]] * POWERS[place % len(POWERS)]
+        hashes[first:last] = np.add.reduceat(numbers, own)
+        first = last
+    return scramble(hashes), np.searchsorted(starts, edges)
+
+
 def letter_words(text: bytes) -> list[bytes]:
     """Runs of letters, digits and characters outside ASCII, with A-Z lower-cased."""
     return text.translate(WORD_BYTES).split()
 
 
-def hash_words(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def scramble(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit numbers; equal numbers stay equal."""
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return x ^ (x >> np.uint64(32))
 
 
+def byte_numbers() -> np.ndarray:
+    """For each byte a 64-bit number, equal for A-Z and a-z, and whether it is visible.
+
+    White space has the number 0.
+    """
+    lower = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64)
+    visible = np.array([not bytes([b]).isspace() for b in range(256)], np.uint64)
+    return np.stack([scramble(scramble(lower + np.uint64(1)) + np.uint64(1)) * visible, visible], axis=1)
+
+
+BYTE_NUMBERS = byte_numbers()
+#: An odd number to the power of 0, 1, 2, ... modulo 2**64.
+POWERS = np.multiply.accumulate(np.append(np.uint64(1), np.full(16_383, 0xD6E8FEB86659FD93, np.uint64)))
+
+
 class WordTable(dict):
     """Columns of values per distinct word, so that costly steps run once for each word of a task.
 
