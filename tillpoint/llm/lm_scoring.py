@@ -13,9 +13,10 @@ down, so that the probabilities after a word sum to 1 at most, but for the
 filter's false positives.
 
 All that a position needs is found by its first word ``v``. Filter parts can therefore be
-grouped into blocks by ``v``, and each position is scored by one block. A block has a bounded
-size and is broadcast; a larger corpus has more blocks, each with a pass over the texts.
-Raise ``block_bytes`` on larger executors to keep the passes few.
+grouped into blocks by ``v``, and each position is scored by one block. A block takes the
+n-grams of a bounded amount of text and is broadcast; a larger corpus has more blocks, each with a
+pass over the texts.
+Raise ``block_text`` on larger executors to keep the passes few.
 """
 
 from __future__ import annotations
@@ -28,23 +29,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.words import WordTable, hash_words, lower_words, saved, scramble, slices, texts
+from tillpoint.llm.words import hashed_words, saved, scramble, slices, texts
 
-END = b""  # ends every text; no word is empty
+END = np.uint64(0x656E64)  # ends every text, in place of a word's hash
 BITS_PER_ENTRY = 8
 PROBES = 3
 PRIOR = 300.0
-PART_BYTES = 16 << 20     # text whose n-grams one task merges
-COUNTED_AT_ONCE = 3_000_000
+PART_BYTES = 16 << 20  # text whose n-grams one task merges
+#: Text whose n-grams one block holds, in about a tenth to a fifth of that memory.
+BLOCK_TEXT = 1 << 30
+COUNTED_AT_ONCE = 1_500_000
 STEP = 0x9E3779B97F4A7C15
 FOUND = "order int, part int, keys binary, counts binary"
 PARTS = "order int, part int, n long, total long, rounded long, keys binary, counts binary, bits binary"
 
 
 def part_of(keys: np.ndarray, blocks: int, parts: int) -> np.ndarray:
-    """The low 16 bits of a key name its block, the others its part of that block."""
+    """The low 16 bits of a key name its block; within one, parts follow the order of keys."""
     block = (keys & np.uint64(0xFFFF)) % np.uint64(blocks)
-    return (block * np.uint64(parts) + (keys >> np.uint64(16)) % np.uint64(parts)).astype(np.int64)
+    return (block * np.uint64(parts) + ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32))).astype(np.int64)
 
 
 def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -53,47 +56,43 @@ def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return (mixed << np.uint64(16)) | (first & np.uint64(0xFFFF))
 
 
-def tokens_of(part: pa.RecordBatch) -> tuple[list[bytes], np.ndarray]:
-    """The words of all texts, an end token after each text, and where each text starts."""
-    words, starts = [], []
-    for text in part["text"].to_pylist():
-        starts.append(len(words))
-        words += lower_words(text)
-        words.append(END)
-    return words, np.array(starts, np.int64)
+def tokens_of(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts, an end token after each text, and where texts start."""
+    hashes, starts = hashed_words(part)
+    return np.insert(hashes, starts[1:], END), starts[:-1] + np.arange(len(part))
 
 
-def before(hashes: np.ndarray) -> np.ndarray:
+def before(tokens: np.ndarray) -> np.ndarray:
     """The token before each one; a text starts after the end token of the one before it."""
-    return np.concatenate([hash_words([END]), hashes[:-1]])
+    return np.concatenate([[END], tokens[:-1]])
 
 
 def count_ngrams(blocks: int, parts: int):
-    def found(held: list[np.ndarray]):
-        hashes = np.concatenate(held)
-        for order, keys in ((1, hashes), (2, pair_keys(before(hashes), hashes))):
-            keys, counts = np.unique(keys, return_counts=True)
-            at = part_of(keys, blocks, parts)
-            by_part = np.argsort(at, kind="stable")
-            keys, counts, at = keys[by_part], counts[by_part].astype(np.uint32), at[by_part]
-            cuts = np.flatnonzero(np.diff(at, prepend=-1))
-            ends = [*cuts[1:], len(at)]
-            yield pa.RecordBatch.from_pydict({
-                "order": pa.array([order] * len(cuts), pa.int32()),
-                "part": pa.array(at[cuts], pa.int32()),
-                "keys": [keys[i:j].tobytes() for i, j in zip(cuts, ends, strict=True)],
-                "counts": [counts[i:j].tobytes() for i, j in zip(cuts, ends, strict=True)]})
+    def found(order: int, keys: np.ndarray) -> pa.RecordBatch:
+        keys, counts = np.unique(keys, return_counts=True)
+        at = part_of(keys, blocks, parts)
+        by_part = np.argsort(at, kind="stable")
+        keys, counts, at = keys[by_part], counts[by_part].astype(np.uint32), at[by_part]
+        cuts = np.flatnonzero(np.diff(at, prepend=-1))
+        ends = [*cuts[1:], len(at)]
+        return pa.RecordBatch.from_pydict({
+            "order": pa.array([order] * len(cuts), pa.int32()), "part": pa.array(at[cuts], pa.int32()),
+            "keys": [keys[i:j].tobytes() for i, j in zip(cuts, ends, strict=True)],
+            "counts": [counts[i:j].tobytes() for i, j in zip(cuts, ends, strict=True)]})
 
     def run(batches):
-        table, held, n = WordTable(lambda words: (hash_words(words),)), [], 0
+        held, n = [], 0
         for part in slices(batches):
-            held += table.rows(tokens_of(part)[0])
+            held.append(tokens_of(part)[0])
             n += len(held[-1])
             if n >= COUNTED_AT_ONCE:
-                yield from found(held)
-                held, n = [], 0
+                tokens, held, n = np.concatenate(held), [], 0
+                yield found(1, tokens)
+                yield found(2, pair_keys(before(tokens), tokens))
         if held:
-            yield from found(held)
+            tokens = np.concatenate(held)
+            yield found(1, tokens)
+            yield found(2, pair_keys(before(tokens), tokens))
     return run
 
 
@@ -129,17 +128,29 @@ def merge(group: pa.Table) -> pa.Table:
         "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
+def gather(stored: DataFrame, column: str, kind, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The arrays of one column in the order of parts, and how many values each part has.
+
+    Rows arrive one partition at a time and go straight to their place, so that the driver holds
+    the values once.
+    """
+    width, sizes = np.dtype(kind).itemsize, np.zeros(parts, np.int64)
+    for row in stored.select("part", F.length(column).alias("size")).collect():
+        sizes[row["part"]] = row["size"] // width
+    ends, values = np.cumsum(sizes), np.empty(sizes.sum(), kind)
+    for row in stored.select("part", column).toLocalIterator():
+        values[ends[row["part"]] - sizes[row["part"]]:ends[row["part"]]] = np.frombuffer(row[column], kind)
+    return sizes, values
+
+
 class Filter:
     """The log-frequency Bloom filter of one n-gram order, made of parts."""
 
-    def __init__(self, rows: list, blocks: int, parts: int):
+    def __init__(self, stored: DataFrame, blocks: int, parts: int):
         self.blocks, self.parts = blocks, parts
-        self.sizes = np.zeros(blocks * parts, np.uint64)
-        for row in rows:
-            self.sizes[row.part] = len(row.bits) * 8
+        self.sizes, self.bits = gather(stored, "bits", np.uint8, blocks * parts)
+        self.sizes = self.sizes.astype(np.uint64) * np.uint64(8)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        self.bits = np.frombuffer(b"".join(bytes(r.bits) for r in sorted(rows, key=lambda r: r.part)),
-                                  np.uint8)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Counts rounded down to a power of two, 0 where a key is missing."""
@@ -169,15 +180,14 @@ class Model:
     n_rounded: int
 
 
-def fit(train: DataFrame, block_bytes: int = 256 << 20) -> Model:
+def fit(train: DataFrame, block_text: int = BLOCK_TEXT) -> Model:
     """Count the words and word pairs of all texts of ``train`` into filter parts.
 
     NULL and empty texts consist of an end token. Repeated rows count as often as they occur.
     An empty table gives a model in which every text has the probability 1.
     """
     size = train.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("n")).first().n
-    # A text has a word for every two bytes at most: its pairs and words need that many entries.
-    blocks = min(1 << 16, 1 + size // 2 * BITS_PER_ENTRY // 8 // block_bytes)
+    blocks = min(1 << 16, 1 + size // block_text)
     parts = 1 + size // blocks // PART_BYTES
     found = texts(train).mapInArrow(count_ngrams(blocks, parts), FOUND)
     stored = saved(found.groupBy("order", "part").applyInArrow(merge, PARTS), "lm-filter")
@@ -195,34 +205,29 @@ def score_block(model: Model, block: int, broadcast):
 
     def run(batches):
         keys, counts, words, pairs = broadcast.value
-
-        def values(new: list[bytes]):
-            hashes = hash_words(new)
-            at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
-            known = (np.where(keys[at] == hashes, counts[at], 0) if len(keys)
-                     else np.zeros(len(new), np.int64))
-            mine = (hashes & np.uint64(0xFFFF)) % np.uint64(blocks) == block
-            return hashes, known, mine, (words.counts(hashes) + 1) / rounded_norm
-
-        table = WordTable(values)
-        first = values([END])
         for part in slices(batches):
             tokens, starts = tokens_of(part)
-            hashes, known, mine, alone = table.rows(tokens)
-            prior_known = np.concatenate([first[1], known[:-1]])
-            prior_mine = np.concatenate([first[2], mine[:-1]])
+            # Values of each distinct word, then of all tokens.
+            found, at = np.unique(tokens, return_inverse=True)
+            place = np.minimum(np.searchsorted(keys, found), max(0, len(keys) - 1))
+            known = np.where(keys[place] == found, counts[place], 0) if len(keys) else np.zeros(len(found), int)
+            known, alone = known.astype(np.int64)[at], ((words.counts(found) + 1) / rounded_norm)[at]
+            mine = (tokens & np.uint64(0xFFFF)) % np.uint64(blocks) == block
+            # The first text follows an end token, as all others do.
+            end = np.searchsorted(keys, END)
+            first = counts[end] if end < len(keys) and keys[end] == END else 0
+            prior = np.concatenate([[first], known[:-1]])
+            prior_mine = np.concatenate([[END % np.uint64(1 << 16) % np.uint64(blocks) == block], mine[:-1]])
             both = np.zeros(len(tokens))
-            both[prior_mine] = pairs.counts(pair_keys(before(hashes), hashes)[prior_mine])
-            both = np.minimum(both, prior_known)
-            chance = np.log10((both + PRIOR * alone) / (prior_known + PRIOR))
+            both[prior_mine] = pairs.counts(pair_keys(before(tokens), tokens)[prior_mine])
+            chance = np.log10((np.minimum(both, prior) + PRIOR * alone) / (prior + PRIOR))
             base = np.log10((known + 1) / norm)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": part["doc_id"],
+                "doc_id": part["doc_id"], "text_hash": part["text_hash"],
                 "n_tokens": np.diff(starts, append=len(tokens)),
                 "n_known": np.add.reduceat((known > 0) * mine, starts, dtype=np.int64),
                 "base_score": np.add.reduceat(base * mine, starts),
-                "score": np.add.reduceat(chance * prior_mine, starts),
-                "text_hash": hash_words(part["text"].to_pylist()).view(np.int64)})
+                "score": np.add.reduceat(chance * prior_mine, starts)})
     return run
 
 
@@ -234,22 +239,20 @@ def score(model: Model, docs: DataFrame) -> DataFrame:
     model's). NULL and empty texts consist of the end token.
     """
     spark = docs.sparkSession
-    words = Filter(model.stored.where("order = 1").select("part", "bits").collect(),
-                   model.blocks, model.parts)
+    blocks, parts = model.blocks, model.parts
+    words = Filter(model.stored.where("order = 1").select("part", "bits"), blocks, parts)
     scored = []
-    for block in range(model.blocks):
-        mine = F.col("part").between(block * model.parts, (block + 1) * model.parts - 1)
-        exact = model.stored.where(mine & (F.col("order") == 1)).select("keys", "counts").collect()
-        keys = np.frombuffer(b"".join(bytes(r["keys"]) for r in exact), np.uint64)
-        counts = np.frombuffer(b"".join(bytes(r["counts"]) for r in exact), np.int64)
-        order = np.argsort(keys)
-        counts = counts[order].astype(np.min_scalar_type(int(counts.max(initial=0))))
-        pairs = Filter(model.stored.where(mine & (F.col("order") == 2)).select("part", "bits").collect(),
-                       model.blocks, model.parts)
-        sent = spark.sparkContext.broadcast((keys[order], counts, words, pairs))
-        scored.append(texts(docs).mapInArrow(
+    for block in range(blocks):
+        mine = model.stored.where(F.col("part").between(block * parts, (block + 1) * parts - 1))
+        keys = gather(mine.where("order = 1"), "keys", np.uint64, blocks * parts)[1]
+        counts = gather(mine.where("order = 1"), "counts", np.int64, blocks * parts)[1]
+        counts = counts.astype(np.min_scalar_type(model.n_tokens))
+        pairs = Filter(mine.where("order = 2"), blocks, parts)
+        sent = spark.sparkContext.broadcast((keys, counts, words, pairs))
+        del keys, counts, pairs
+        scored.append(texts(docs.withColumn("text_hash", F.xxhash64("text")), "text_hash").mapInArrow(
             score_block(model, block, sent),
-            "doc_id long, n_tokens long, n_known long, base_score double, score double, text_hash long"))
+            "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double"))
     if len(scored) == 1:
         return scored[0].drop("text_hash")
     # Each block gives one row per text. Rows that repeat both id and text are told apart by count.
