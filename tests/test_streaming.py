@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
@@ -77,3 +79,32 @@ def test_price_history_exactly_once_after_rerun_batch(spark, sf0001):
 def test_order_totals_stream(spark, sf0001):
     got = feed.stream_order_totals(spark, sf0001)
     assert rows_of(got.collect()) == rows_of(jobs.order_totals_after_line_changes(spark, sf0001).collect())
+
+
+def test_feeds_split_unevenly_and_stored_as_folders(spark, sf0001):
+    """One feed in two files, one in a folder, and a malformed row with a huge seq."""
+    work = Path(tempfile.mkdtemp(prefix="uneven-test-"))
+    _, cuts, tables = _split_feeds(sf0001, work / "in")
+    lines = tables["line_changes"]
+    broken = lines.slice(0, 1).set_column(lines.schema.get_field_index("seq"), "seq", [[2**60]])
+    broken = broken.set_column(lines.schema.get_field_index("op"), "op", [["X"]])
+    tables["line_changes"] = pa.concat_tables([broken.cast(lines.schema), lines])
+    _write_part(tables, work / "in", ["line_changes"], cuts[0], None, "part-0")
+    _write_part(tables, work / "in", ["line_changes"], None, cuts[0], "part-1")
+    _write_part(tables, work / "in", ["product_changes"], None, None, "part-0")
+    # Files are read in the order of their times.
+    for name, at in (("part-1", 1), ("part-0", 2)):
+        os.utime(work / "in" / "line_changes" / f"{name}.parquet", (at, at))
+    paths = {s: (str(work / "in" / s), "*.parquet") for s in ("product_changes", "line_changes")}
+    got = feed.stream_order_totals(spark, sf0001, str(work / "wh"), paths, max_files_per_trigger=1)
+    want = rows_of(jobs.order_totals_after_line_changes(spark, sf0001).collect())
+    assert rows_of(got.collect()) == want
+
+    folders = work / "folders"
+    folders.mkdir()
+    for name in Path(sf0001).iterdir():
+        if name.stem not in paths:
+            (folders / name.name).symlink_to(name)
+    for s in paths:
+        spark.read.parquet(f"{sf0001}/{s}.parquet").repartition(2).write.parquet(str(folders / f"{s}.parquet"))
+    assert rows_of(feed.stream_order_totals(spark, str(folders)).collect()) == want

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 NULL_MARKER = "\\N"  # the text a delimited export writes for NULL
 
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
-ZIP_PATTERN = r"^[0-9]{1,5}$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+US_DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ZIP_PATTERN = r"^[0-9]{1,5}\z"
 
 
 def is_empty(c: Column) -> Column:

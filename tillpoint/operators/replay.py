@@ -38,8 +38,6 @@ from pyspark.sql import functions as F
 from tillpoint.operators.scan import Scan, prefix_scan
 from tillpoint.session import checkpoint_dir
 
-MAX_ROUNDS = 10_000
-
 
 def change_events(valid: DataFrame, keys: list[str]) -> DataFrame:
     """(seq, ts, role, <keys>, value) per key touched by a valid change.
@@ -139,7 +137,7 @@ def replay(events: DataFrame, initial: DataFrame, keys: list[str], width: Column
     need_values = with_values or log_condition is not None
     role = F.col("role")
     coupled = log_condition is not None or ev.where(role == "out").limit(1).count() > 0
-    for _ in range(MAX_ROUNDS if coupled else 0):
+    while coupled:
         scanned = _scan_state(ev, keys, width, log_condition is not None)
         moves = (scanned.where(role.isin("out", "in"))
                  .groupBy("seq")
@@ -163,9 +161,6 @@ def replay(events: DataFrame, initial: DataFrame, keys: list[str], width: Column
               .withColumnRenamed("_new_dec", "_dec").withColumnRenamed("_new_hist", "_hist"))
         if not changed:
             break
-    else:
-        if coupled:
-            raise RuntimeError("change replay did not converge")
 
     final = _scan_state(ev, keys, width, need_values)
     if need_values:

@@ -75,12 +75,8 @@ def customer_products(products: DataFrame, lines: DataFrame, orders: DataFrame,
 
 
 def customer_directory(customers: DataFrame, zips: DataFrame) -> DataFrame:
-    """Customers with city and state from the zip table; NULL or unknown zips drop out.
-
-    The zip table has at most one row per five-digit code (100,000 rows), so
-    it is broadcast.
-    """
-    return (customers.join(F.broadcast(zips), "zip")
+    """Customers with city and state from the zip table; NULL or unknown zips drop out."""
+    return (customers.join(zips, "zip")
             .select("last_name", "first_name", "email", "address", "city", "state", "zip"))
 
 

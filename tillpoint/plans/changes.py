@@ -20,16 +20,12 @@ from tillpoint.operators import changes as ch
 from tillpoint.operators import reports, summary
 from tillpoint.operators.replay import Replayed, change_events, replay
 from tillpoint.operators.scan import Scan, as_of, chunk_width, prefix_scan
-from tillpoint.plans.combined import CombinedReplay, Tables
+from tillpoint.plans.combined import CombinedReplay, Tables, logged_prices, price_changed
 from tillpoint.plans.state import LoadedState
 
 SOURCES = ["product_changes", "customer_changes", "order_changes", "line_changes"]
 
 
-def _price_changed(before: Column, after: Column) -> Column:
-    return before["price"].isNotNull() & after["price"].isNotNull() & (before["price"] != after["price"])
-
-
 def _flag(df: DataFrame, key: str, name: str) -> DataFrame:
     """Distinct key values of ``df`` with a True marker column."""
     return df.select(key).where(F.col(key).isNotNull()).distinct().withColumn(name, F.lit(True))
@@ -66,7 +62,7 @@ class ChangeState(LoadedState):
                               .otherwise(F.lit(True)))
                   .drop("_sold"))
         initial = self.products.select("product_id", F.struct("product_id", "app", "price").alias("row"))
-        return replay(events, initial, ["product_id"], self.width, log_condition=_price_changed)
+        return replay(events, initial, ["product_id"], self.width, log_condition=price_changed)
 
     @property
     def final_products(self) -> DataFrame:
@@ -74,12 +70,7 @@ class ChangeState(LoadedState):
 
     @property
     def price_history(self) -> DataFrame:
-        ev = self.product_replay.events
-        logged = ev.where((F.col("role") == "upd") & F.col("applied")
-                          & _price_changed(F.col("value_before"), F.col("value")))
-        return logged.select(F.col("seq").alias("id"), "product_id", F.col("ts").alias("change_time"),
-                             F.col("value_before.price").alias("old_price"),
-                             F.col("value.price").alias("new_price"))
+        return logged_prices(self.product_replay.events)
 
     @property
     def product_timeline(self) -> DataFrame:
@@ -123,6 +114,18 @@ class ChangeState(LoadedState):
     def final_orders(self) -> DataFrame:
         return self.order_replay.table.select("row.*")
 
+    @property
+    def final_orders_with_totals(self) -> DataFrame:
+        """Final orders with the totals that the stored orders have; new orders have none."""
+        if not self.store.exists("orders"):
+            return self.final_orders
+        renewed = (self.order_replay.events
+                   .where(F.col("applied") & F.col("role").isin("ins", "in", "del", "out"))
+                   .select("order_id").distinct())
+        totals = (self.store.read("orders", schemas.ORDERS).select("order_id", "total_price")
+                  .join(renewed, "order_id", "left_anti"))
+        return self.final_orders.join(totals, "order_id", "left")
+
     # --- lines ---
 
     @cached_property
@@ -274,7 +277,7 @@ def apply_product_changes(spark: SparkSession, root: str, warehouse: str | None
     state = ChangeState(spark, root, warehouse)
     store = state.store
     version = store.write("product", state.final_products, schemas.PRODUCT)
-    store.append("price_history", state.price_history, schemas.PRICE_HISTORY, part="product_changes")
+    store.append_new("price_history", state.price_history, schemas.PRICE_HISTORY, "id")
     store.write("product_summary", state.summary_after_products(), schemas.PRODUCT_SUMMARY)
     return store.read("product", schemas.PRODUCT, version)
 
@@ -283,7 +286,7 @@ def price_history_log(spark: SparkSession, root: str, warehouse: str | None = No
     """Price changes of applied updates, appended once to the price history."""
     state = ChangeState(spark, root, warehouse)
     history = state.price_history.checkpoint(eager=True)
-    state.store.append("price_history", history, schemas.PRICE_HISTORY, part="product_changes")
+    state.store.append_new("price_history", history, schemas.PRICE_HISTORY, "id")
     return history
 
 
@@ -313,7 +316,7 @@ def apply_customer_changes(spark: SparkSession, root: str, warehouse: str | None
 
 def apply_order_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     state = ChangeState(spark, root, warehouse)
-    version = state.store.write("orders", state.final_orders, schemas.ORDERS)
+    version = state.store.write("orders", state.final_orders_with_totals, schemas.ORDERS)
     state.store.write("product_summary", state.summary_after_orders(), schemas.PRODUCT_SUMMARY)
     return state.store.read("orders", schemas.ORDERS, version).select("order_id", "customer_id")
 
@@ -338,22 +341,30 @@ def affected_products(spark: SparkSession, root: str) -> DataFrame:
     return ChangeState(spark, root).affected_products
 
 
+def _stored_summary(state: ChangeState, rows: DataFrame) -> DataFrame:
+    """Write a new version of the buyer summary and read it back."""
+    version = state.store.write("product_summary", rows, schemas.PRODUCT_SUMMARY)
+    return state.store.read("product_summary", schemas.PRODUCT_SUMMARY, version)
+
+
 def summary_after_line_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     state = ChangeState(spark, root, warehouse)
-    version = state.store.write("product_summary", state.summary_after_lines(), schemas.PRODUCT_SUMMARY)
-    return state.store.read("product_summary", schemas.PRODUCT_SUMMARY, version)
+    return _stored_summary(state, state.summary_after_lines())
 
 
-def summary_after_product_changes(spark: SparkSession, root: str) -> DataFrame:
-    return ChangeState(spark, root).summary_after_products()
+def summary_after_product_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    state = ChangeState(spark, root, warehouse)
+    return _stored_summary(state, state.summary_after_products())
 
 
-def summary_after_customer_changes(spark: SparkSession, root: str) -> DataFrame:
-    return ChangeState(spark, root).summary_after_customers()
+def summary_after_customer_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    state = ChangeState(spark, root, warehouse)
+    return _stored_summary(state, state.summary_after_customers())
 
 
-def summary_after_order_changes(spark: SparkSession, root: str) -> DataFrame:
-    return ChangeState(spark, root).summary_after_orders()
+def summary_after_order_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    state = ChangeState(spark, root, warehouse)
+    return _stored_summary(state, state.summary_after_orders())
 
 
 def summary_after_all_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -366,7 +377,7 @@ def summary_after_all_changes(spark: SparkSession, root: str, warehouse: str | N
     store.write("customer", final.customers, schemas.CUSTOMER)
     store.write("order_line", final.lines, schemas.ORDER_LINE)
     store.write("orders", final.orders, schemas.ORDERS)
-    store.append("price_history", combined.price_history, schemas.PRICE_HISTORY, part="all_changes")
+    store.append_new("price_history", combined.price_history, schemas.PRICE_HISTORY, "id")
     version = store.write("product_summary", combined.summary(state.loaded_summary, final),
                           schemas.PRODUCT_SUMMARY)
     return store.read("product_summary", schemas.PRODUCT_SUMMARY, version)

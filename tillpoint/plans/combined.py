@@ -36,15 +36,27 @@ from tillpoint.operators.replay import Replayed, change_events, replay
 from tillpoint.operators.scan import Scan, as_of, prefix_scan
 from tillpoint.session import checkpoint_dir
 
-MAX_ROUNDS = 10_000
 ADDS = ("ins", "upd", "in")
 REMOVES = ("del", "out")
 
 
-def _price_changed(before: Column, after: Column) -> Column:
+def price_changed(before: Column, after: Column) -> Column:
     return before["price"].isNotNull() & after["price"].isNotNull() & (before["price"] != after["price"])
 
 
+def logged_prices(events: DataFrame) -> DataFrame:
+    """Price history rows of the applied updates in replayed product events.
+
+    An update that also changes the product id is logged under the new id.
+    """
+    logged = events.where(F.col("role").isin("upd", "out") & F.col("applied")
+                          & price_changed(F.col("value_before"), F.col("value")))
+    return logged.select(F.col("seq").alias("id"), F.col("value.product_id").alias("product_id"),
+                         F.col("ts").alias("change_time"),
+                         F.col("value_before.price").alias("old_price"),
+                         F.col("value.price").alias("new_price"))
+
+
 @dataclass
 class Tables:
     """A state of the four stored tables (lines priced) and the history's products."""
@@ -72,7 +84,7 @@ def counts_as_of(queries: DataFrame, deltas: DataFrame, initial: DataFrame, key:
     scanned = prefix_scan(d.unionByName(q), [key], "_o", [Scan("_before", F.col("d"), "sum")], width * 2)
     return (scanned.where(F.col("_q"))
             .join(initial.select(key, F.col("n0")), key, "left")
-            .select((F.col("_o") / 2).cast("bigint").alias("seq"), key,
+            .select(F.shiftright("_o", 1).alias("seq"), key,
                     (F.coalesce("n0", F.lit(0)) + F.col("_before")).alias("n")))
 
 
@@ -126,7 +138,7 @@ class CombinedReplay:
                   .withColumn("ok", F.coalesce("ok", F.lit(True))))
         if source == "product_changes":
             rep = replay(events, self._init_rows(s.products, ["product_id"], schemas.PRODUCT),
-                         ["product_id"], self.width, log_condition=_price_changed)
+                         ["product_id"], self.width, log_condition=price_changed)
         elif source == "customer_changes":
             rep = replay(events, self._init_rows(s.customers, ["customer_id"], schemas.CUSTOMER),
                          ["customer_id"], self.width)
@@ -280,7 +292,7 @@ class CombinedReplay:
                  else spark.createDataFrame([], "seq bigint, role string, ok boolean")
                  for s in order}
         dirty = set(present)
-        for _ in range(MAX_ROUNDS):
+        while True:  # ends: every decision depends on changes with a smaller seq only
             replayed = set()
             for s in order:
                 relies = s == "line_changes" and "product_changes" in replayed and s in present
@@ -299,7 +311,6 @@ class CombinedReplay:
                 flags[s] = nxt
             if not dirty:
                 return reps
-        raise RuntimeError("combined change replay did not converge")
 
     # --- results ---
 
@@ -324,12 +335,7 @@ class CombinedReplay:
 
     @property
     def price_history(self) -> DataFrame:
-        ev = self.replays["product_changes"].events
-        logged = ev.where((F.col("role") == "upd") & F.col("applied")
-                          & _price_changed(F.col("value_before"), F.col("value")))
-        return logged.select(F.col("seq").alias("id"), "product_id", F.col("ts").alias("change_time"),
-                             F.col("value_before.price").alias("old_price"),
-                             F.col("value.price").alias("new_price"))
+        return logged_prices(self.replays["product_changes"].events)
 
     def order_totals(self, final_lines: DataFrame, final_orders: DataFrame) -> DataFrame:
         """Orders with totals: touched orders re-summed (0.00 when emptied), others kept."""

@@ -30,6 +30,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df`` to ``schema``; missing nullable columns become NULL."""
     cols = []
@@ -120,6 +125,11 @@ class TableStore:
         df.write.mode("overwrite").parquet(f"{self._table_dir(name)}/v={version}")
         return version
 
+    def append_new(self, name: str, df: DataFrame, schema: T.StructType, key: str) -> None:
+        """Append the rows whose ``key`` no stored row of an append-only table has."""
+        stored = self.read_parts(name, schema, before="~").select(key)
+        self.append(name, conform(df, schema).join(stored, key, "left_anti"), schema)
+
     def append(self, name: str, df: DataFrame, schema: T.StructType | None = None,
                part: str | None = None) -> None:
         """Append rows to an append-only table kept as parts of version 0.
