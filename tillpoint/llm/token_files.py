@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tillpoint.llm.words import WordTable, broadcast_file, lower_words, slices, texts
+from tillpoint.llm.words import broadcast_file, placed_words, slices, texts
 
 BLOCK_IDS = 4_000_000
 SAMPLE = 64
+KNOWN_WORDS = 500_000  # of which a task keeps the ids
 BLOCKS = ("part int, block int, before long, n_ids long, width int, doc_ids array<long>, ids binary, "
           "low_bits int, low binary, high binary, marks binary")
 BLOCK_SCHEMA = pa.schema([
@@ -92,29 +93,41 @@ def pack(content, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = tokenizer(content.value)
         kind = "<u2" if max(encoder.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
-        end = np.array([end_id], kind).tobytes()
-
-        def encode(words: list[bytes]):
-            found = encoder.encode_batch_fast([w.decode(errors="replace") for w in words],
-                                              add_special_tokens=False)
-            return np.array([np.array(x.ids, kind).tobytes() for x in found] + [b""], object)[:-1],
+        known: dict[int, bytes] = {}
+
+        def encode(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            """The ids of all texts of a slice, and how many each text has."""
+            hashes, starts, word = placed_words(part)
+            found, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            new = [i for i, h in enumerate(found.tolist()) if h not in known]
+            # Words between white space are encoded alike in any text.
+            for i, x in zip(new, encoder.encode_batch_fast(
+                    [word(first[i]).decode(errors="replace") for i in new], add_special_tokens=False), strict=True):
+                known[int(found[i])] = np.array(x.ids, kind).tobytes()
+            pieces = [known[h] for h in found.tolist()] + [np.array([end_id], kind).tobytes()]
+            sizes = np.array([len(x) for x in pieces]) // np.dtype(kind).itemsize
+            at = np.insert(at, starts[1:], len(found))
+            n = sizes[at]
+            place = np.repeat((np.cumsum(sizes) - sizes)[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+            return (np.frombuffer(b"".join(pieces), kind)[place],
+                    np.add.reduceat(n, starts[:-1] + np.arange(len(part))))
 
         def block() -> pa.RecordBatch:
             offsets = Offsets.pack(np.cumsum([0, *sizes]))
             row = {"part": TaskContext.get().partitionId(), "block": number, "before": before,
-                   "n_ids": sum(sizes), "width": len(end), "doc_ids": doc_ids, "ids": b"".join(ids),
+                   "n_ids": sum(sizes), "width": np.dtype(kind).itemsize, "doc_ids": doc_ids, "ids": b"".join(ids),
                    "low_bits": offsets.low_bits, "low": offsets.low, "high": offsets.high,
                    "marks": offsets.marks}
             return pa.RecordBatch.from_pylist([row], BLOCK_SCHEMA)
 
-        table = WordTable(encode)
         number, before, doc_ids, sizes, ids = 0, 0, [], [], []
         for part in slices(batches):
-            for doc_id, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist(), strict=True):
-                # Words between white space are encoded alike in any text.
-                ids.append(b"".join([*table.rows(lower_words(text))[0].tolist(), end]))
-                sizes.append(len(ids[-1]) // len(end))
-                doc_ids.append(doc_id)
+            found, n = encode(part)
+            ids.append(found.tobytes())
+            sizes += n.tolist()
+            doc_ids += part["doc_id"].to_pylist()
             if sum(sizes) >= BLOCK_IDS:
                 yield block()
                 number, before, doc_ids, sizes, ids = number + 1, before + sum(sizes), [], [], []

@@ -47,7 +47,12 @@ def lower_words(text: bytes) -> list[bytes]:
 
 
 def hashed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of ``lower_words`` of all texts in a slice, and each text's first word and the end.
+    """Hashes of ``lower_words`` of all texts in a slice, and each text's first word and the end."""
+    return placed_words(part)[:2]
+
+
+def placed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Callable[[int], bytes]]:
+    """As ``hashed_words``, with a function that gives the word at a place.
 
     Works on the bytes of all texts at once, which is some ten times as fast as word objects.
     A word's hash sums a number for each byte times a power for its place in the word.
@@ -55,7 +60,7 @@ def hashed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     column = part["text"].cast(pa.large_binary())
     edges = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     if edges[0] == edges[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(edges), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(len(edges), np.int64), lambda i: b""
     data = np.frombuffer(column.buffers()[2], np.uint8)[edges[0]:edges[-1]]
     edges = edges - edges[0]
     visible = BYTE_NUMBERS[:, 1].astype(bool)[data]
@@ -74,7 +79,9 @@ def hashed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         numbers = BYTE_NUMBERS[:, 0][data[starts[first]:end]] * POWERS[place % len(POWERS)]
         hashes[first:last] = np.add.reduceat(numbers, own)
         first = last
-    return scramble(hashes), np.searchsorted(starts, edges)
+    ends = np.append(starts[1:], len(data))
+    return (scramble(hashes), np.searchsorted(starts, edges),
+            lambda i: data[starts[i]:ends[i]].tobytes().lower().rstrip())
 
 
 def letter_words(text: bytes) -> list[bytes]:
