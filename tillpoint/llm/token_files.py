@@ -93,11 +93,13 @@ def pack(content, end_id: int):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = tokenizer(content.value)
         kind = "<u2" if max(encoder.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+        # Letters and signs that the tokenizer never joins are encoded apart, as far fewer words then differ.
+        cut_signs = len(encoder.pre_tokenizer.pre_tokenize_str("a.")) == 2 if encoder.pre_tokenizer else False
         known: dict[int, bytes] = {}
 
         def encode(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             """The ids of all texts of a slice, and how many each text has."""
-            hashes, starts, word = placed_words(part)
+            hashes, starts, word = placed_words(part, cut_signs)
             found, first, at = np.unique(hashes, return_index=True, return_inverse=True)
             if len(known) > KNOWN_WORDS:
                 known.clear()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -51,9 +52,12 @@ def hashed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return placed_words(part)[:2]
 
 
-def placed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Callable[[int], bytes]]:
+def placed_words(part: pa.RecordBatch, cut_signs: bool = False
+                 ) -> tuple[np.ndarray, np.ndarray, Callable[[int], bytes]]:
     """As ``hashed_words``, with a function that gives the word at a place.
 
+    With ``cut_signs``, a new word also begins where an ASCII sign such as a comma follows an ASCII letter.
+
     Works on the bytes of all texts at once, which is some ten times as fast as word objects.
     A word's hash sums a number for each byte times a power for its place in the word.
     """
@@ -66,6 +70,8 @@ def placed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, Callable
     visible = BYTE_NUMBERS[:, 1].astype(bool)[data]
     begins = visible.copy()
     begins[1:] &= ~visible[:-1]
+    if cut_signs:
+        begins[1:] |= LETTERS[data[:-1]] & SIGNS[data[1:]]
     edge = edges[edges < len(data)]
     begins[edge] = visible[edge]
     starts = np.flatnonzero(begins)
@@ -106,6 +112,8 @@ def byte_numbers() -> np.ndarray:
 
 
 BYTE_NUMBERS = byte_numbers()
+LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
+SIGNS = np.array([chr(b) in string.punctuation for b in range(256)])
 #: An odd number to the power of 0, 1, 2, ... modulo 2**64.
 POWERS = np.multiply.accumulate(np.append(np.uint64(1), np.full(16_383, 0xD6E8FEB86659FD93, np.uint64)))
 
