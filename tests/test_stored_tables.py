@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from collections import Counter, defaultdict
+
+from pyspark.sql import functions as F
 
 from tillpoint import schemas
+from tillpoint.operators import pricing, reports, sales, search
 from tillpoint.plans import changes, loading, reporting
 from tillpoint.sources.tables import TableStore
 
@@ -37,3 +41,30 @@ def test_rejects_are_stored(spark, sf0001):
     warehouse = tempfile.mkdtemp(prefix="rejects-test-")
     returned = loading.load_rejects(spark, sf0001, warehouse).count()
     assert returned == TableStore(spark, warehouse).read("load_rejects").count() > 0
+
+
+def test_word_index_and_audits_after_all_changes(spark, sf0001):
+    warehouse = tempfile.mkdtemp(prefix="index-test-")
+    store = TableStore(spark, warehouse)
+    index = changes.stored_word_index(spark, sf0001, warehouse)
+    products, customers = store.read("product", schemas.PRODUCT), store.read("customer", schemas.CUSTOMER)
+    orders, lines = store.read("orders", schemas.ORDERS), store.read("order_line", schemas.ORDER_LINE)
+    afresh = search.buyer_token_index(reports.product_customers(products, lines, orders, customers))
+    assert sorted(map(tuple, index.collect())) == sorted(map(tuple, afresh.collect()))
+    assert store.versions("word_index") == [0, 1]
+
+    assert pricing.total_drift(orders, lines).count() == 0
+    wrong = orders.withColumn("total_price", F.when(F.col("order_id") % 10 == 3, 123456).otherwise(F.col("total_price")))
+    assert pricing.total_drift(wrong, lines).count() == orders.where("order_id % 10 = 3").count() > 0
+
+    app = {r.product_id: r.app for r in products.collect()}
+    buyer = {r.order_id: r.customer_id for r in orders.collect()}
+    spent, apps = defaultdict(int), defaultdict(set)
+    for line in lines.collect():
+        spent[buyer[line.order_id]] += line.total_price or 0
+        apps[buyer[line.order_id]] |= {app[line.product_id]} - {None}
+    placed = Counter(buyer.values())
+    worth = sales.customer_lifetime_value(products, lines, orders, customers).collect()
+    assert len(worth) == customers.count()
+    for r in worth:
+        assert tuple(r) == (r.customer_id, spent[r.customer_id], placed[r.customer_id], len(apps[r.customer_id]))

@@ -88,3 +88,15 @@ def unpriceable_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return (lines.select("order_id", "product_id", "quantity")
             .join(products.where(F.col("price").isNull()).select("product_id", "app"), "product_id")
             .select("order_id", "product_id", "app", "quantity"))
+
+
+def total_drift(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Orders whose stored total differs from the sum of their line totals.
+
+    An order without lines may store NULL or 0.00.
+    """
+    summed = orders.select("order_id", F.col("total_price").alias("stored_total")).join(
+        order_totals(lines).select("order_id", F.col("total").alias("line_total"), "lines"), "order_id", "left")
+    empty = F.col("lines").isNull() & (F.coalesce("stored_total", F.lit(0)) == 0)
+    return (summed.where(~F.col("stored_total").eqNullSafe(F.col("line_total")) & ~empty)
+            .select("order_id", "stored_total", "line_total"))

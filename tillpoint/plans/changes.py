@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillpoint import schemas
 from tillpoint.functions.text import extend_price
 from tillpoint.operators import changes as ch
-from tillpoint.operators import reports, summary
+from tillpoint.operators import reports, sales, search, summary
 from tillpoint.operators.replay import Replayed, change_events, replay
 from tillpoint.operators.scan import Scan, as_of, chunk_width, prefix_scan
 from tillpoint.plans.combined import CombinedReplay, Tables, logged_prices, price_changed
@@ -367,17 +367,41 @@ def summary_after_order_changes(spark: SparkSession, root: str, warehouse: str |
     return _stored_summary(state, state.summary_after_orders())
 
 
+def store_final_tables(state: ChangeState) -> Tables:
+    """Apply all four change sets in global seq order; write the tables and read them back."""
+    store, final = state.store, state.combined.final
+
+    def stored(name: str, rows: DataFrame, schema) -> DataFrame:
+        return store.read(name, schema, store.write(name, rows, schema))
+
+    store.append_new("price_history", state.combined.price_history, schemas.PRICE_HISTORY, "id")
+    return Tables(stored("product", final.products, schemas.PRODUCT),
+                  stored("customer", final.customers, schemas.CUSTOMER),
+                  stored("orders", final.orders, schemas.ORDERS),
+                  stored("order_line", final.lines, schemas.ORDER_LINE))
+
+
 def summary_after_all_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Apply all four change sets in global seq order; write every table and the summary."""
     state = ChangeState(spark, root, warehouse)
-    combined = state.combined
-    final = combined.final
-    store = state.store
-    store.write("product", final.products, schemas.PRODUCT)
-    store.write("customer", final.customers, schemas.CUSTOMER)
-    store.write("order_line", final.lines, schemas.ORDER_LINE)
-    store.write("orders", final.orders, schemas.ORDERS)
-    store.append_new("price_history", combined.price_history, schemas.PRICE_HISTORY, "id")
-    version = store.write("product_summary", combined.summary(state.loaded_summary, final),
-                          schemas.PRODUCT_SUMMARY)
-    return store.read("product_summary", schemas.PRODUCT_SUMMARY, version)
+    final = store_final_tables(state)
+    return _stored_summary(state, state.combined.summary(state.loaded_summary, final))
+
+
+def customer_lifetime_value(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """What each customer has spent, ordered and bought, after all changes are applied."""
+    final = store_final_tables(ChangeState(spark, root, warehouse))
+    return sales.customer_lifetime_value(final.products, final.lines, final.orders, final.customers)
+
+
+def stored_word_index(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store the word index of the loaded buyer summary, apply all changes, and let the index follow.
+
+    Searches take the returned table, or the stored ``word_index``, as their index.
+    """
+    state = ChangeState(spark, root, warehouse)
+    before = _stored_summary(state, state.loaded_summary)
+    first = state.store.write("word_index", search.buyer_token_index(before))
+    after = _stored_summary(state, state.combined.summary(before, store_final_tables(state)))
+    index = search.refresh_index(state.store.read("word_index", version=first), before, after)
+    return state.store.read("word_index", version=state.store.write("word_index", index))

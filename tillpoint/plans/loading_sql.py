@@ -263,3 +263,19 @@ GROUP BY product_id"""
 BUYER_SEARCH_ALL = _MATCHES + f"""), {_FIRST_CUSTOMER_TERMS}
 SELECT product_id FROM idx JOIN terms USING (token) GROUP BY product_id
 HAVING count(DISTINCT token) = (SELECT count(*) FROM terms)"""
+
+COMPANIONS_BY_SHARED_ORDERS = with_state("""
+, pairs AS (SELECT l.product_id, m.product_id AS companion_id, count(*) AS orders
+            FROM lines l JOIN lines m ON l.order_id = m.order_id AND l.product_id <> m.product_id
+            GROUP BY ALL)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY orders DESC, companion_id) AS INTEGER)
+       AS rank, companion_id, orders
+FROM pairs QUALIFY rank <= 10""")
+
+SALES_PER_PLACE = with_state("""
+, placed AS (SELECT z.state, z.city, z.zip, t.customer_id, t.total_price
+             FROM totalled t LEFT JOIN customers c ON c.customer_id = t.customer_id LEFT JOIN zips z ON z.zip = c.zip)
+SELECT CASE grouping(state, city, zip) WHEN 0 THEN 'zip' WHEN 1 THEN 'city' WHEN 3 THEN 'state' ELSE 'all' END AS level,
+       state, city, zip, count(*) AS orders, count(DISTINCT customer_id) AS customers,
+       CAST(coalesce(sum(total_price), 0) AS DECIMAL(18,2)) AS revenue
+FROM placed GROUP BY ROLLUP (state, city, zip)""")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpoint import schemas
-from tillpoint.operators import export, pricing, reports, search
+from tillpoint.operators import export, pricing, reports, sales, search
 from tillpoint.plans.state import LoadedState
 from tillpoint.session import fresh_dir
 from tillpoint.sources.tables import TableStore
@@ -137,6 +137,19 @@ def recalculate_totals(store: TableStore, lines: DataFrame, orders: DataFrame,
     return _write_totals(store, repriced, totalled)
 
 
+# --- sales analysis ---
+
+def bought_together(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per product, the ``k`` products most often bought in the same order."""
+    return sales.bought_together(LoadedState(spark, root).lines, k)
+
+
+def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, buyers and revenue by state, city and zip code, with subtotals."""
+    state = LoadedState(spark, root)
+    return sales.sales_by_region(state.totalled_orders, state.customers, state.zips)
+
+
 # --- documents ---
 
 def order_items(spark: SparkSession, root: str) -> DataFrame:
