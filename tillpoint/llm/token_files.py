@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import tokenizers
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -25,7 +25,7 @@ from tillpoint.llm.words import broadcast_file, placed_words, slices, texts
 
 BLOCK_IDS = 4_000_000
 SAMPLE = 64
-KNOWN_WORDS = 500_000  # of which a task keeps the ids
+KNOWN_WORDS = 800_000  # of which a Python process keeps the ids
 BLOCKS = ("part int, block int, before long, n_ids long, width int, doc_ids array<long>, ids binary, "
           "low_bits int, low binary, high binary, marks binary")
 BLOCK_SCHEMA = pa.schema([
@@ -87,7 +87,13 @@ def tokenizer(content: bytes) -> tokenizers.Tokenizer:
     return found
 
 
-def pack(content, end_id: int):
+@lru_cache(maxsize=1)
+def known_words(content: Broadcast) -> dict[int, bytes]:
+    """Ids by word hash, shared by the tasks of one write that run in the same Python process."""
+    return {}
+
+
+def pack(content: Broadcast, end_id: int):
     """Turn sorted texts into blocks, one file part per task."""
     def run(batches):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -95,7 +101,7 @@ def pack(content, end_id: int):
         kind = "<u2" if max(encoder.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         # Letters and signs that the tokenizer never joins are encoded apart, as far fewer words then differ.
         cut_signs = len(encoder.pre_tokenizer.pre_tokenize_str("a.")) == 2 if encoder.pre_tokenizer else False
-        known: dict[int, bytes] = {}
+        known = known_words(content)
 
         def encode(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             """The ids of all texts of a slice, and how many each text has."""
