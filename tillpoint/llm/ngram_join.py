@@ -3,9 +3,10 @@
 Two sets with a Jaccard similarity of 0.8 share one of their first shingles, if every set lists its
 shingles in one common order and about a fifth of them are looked at. Frequent shingles come last
 in that order, so that a passage found in many texts links none of them by itself. Texts
-with a first shingle in common form a bucket. Buckets are compared in two steps:
+with a first shingle in common form a bucket, and buckets with the same smallest id form one, as
+near copies share many shingles. Buckets are compared in two steps:
 
-1. Each text with the smallest id of its bucket. In a group of near copies this links nearly all
+1. Each text with the smallest id of its bucket. In a group of near copies this links most
    texts, with one comparison per text.
 2. Buckets that still hold unconnected texts are cut into tiles of similar size and compared tile by
    tile. A bitmap per text, with one hashed bit per shingle, bounds the overlap of a pair from
@@ -19,7 +20,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
@@ -198,6 +199,11 @@ def pairs_by_shingles(batches):
         yield batch.select(["a", "b"]).filter(pa.array(fit, pa.bool_()))
 
 
+def like_sized(a: str, b: str) -> Column:
+    """Whether sets of the sizes in these columns can be similar enough."""
+    return 100 * F.least(a, b) >= PERCENT * F.greatest(a, b)
+
+
 def with_columns_of_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
     """Add the columns of ``table`` for both ids of each pair (a, b)."""
     for side in "ab":
@@ -207,10 +213,8 @@ def with_columns_of_both(pairs: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def similar_pairs(docs: DataFrame, pairs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar enough: first by size and bitmap, then by exact overlap."""
-    sized = with_columns_of_both(pairs, sizes.select("id", "n")).where(
-        100 * F.least("n_a", "n_b") >= PERCENT * F.greatest("n_a", "n_b"))
-    close = saved(with_columns_of_both(sized, sizes.select("id", "bits"))
+    """The pairs (a, b) that are similar enough: first by bitmap, then by exact overlap."""
+    close = saved(with_columns_of_both(pairs, sizes)
                   .mapInArrow(pairs_by_bits, "a long, b long"), "close-pairs")
     ids = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     return saved(with_columns_of_both(close, sets_of(docs, ids))
@@ -259,21 +263,22 @@ def compare_tiles(group: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def open_pairs(members: DataFrame, sizes: DataFrame, components: DataFrame) -> DataFrame:
+def open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The ``members`` (key, id, n) of buckets that hold unconnected texts, with component and bucket size."""
+    known = (members.select("key", "id", "n").join(components, "id", "left")
+             .withColumn("component", F.coalesce("component", "id")))
+    buckets = known.groupBy("key").agg(F.count("*").alias("rows"), F.min("component").alias("low"),
+                                       F.max("component").alias("high")).where("low < high")
+    return saved(known.join(buckets.select("key", "rows"), "key"), "open-buckets")
+
+
+def open_pairs(known: DataFrame, sizes: DataFrame) -> DataFrame:
     """Pairs of texts to compare exactly, from the buckets that hold unconnected texts."""
-    known = saved(members.join(components, "id", "left").join(sizes.select("id", "n"), "id")
-                  .select("key", "id", "n", F.coalesce("component", "id").alias("component")), "members")
-    buckets = known.groupBy("key").agg(
-        F.count("*").alias("rows"), F.min("component").alias("low"), F.max("component").alias("high"),
-        F.expr("bit_xor(xxhash64(id))").alias("x"), F.expr("bit_xor(xxhash64(id, 1))").alias("y"))
-    # A passage gives a bucket for each of its shingles; buckets with the same texts count once.
-    buckets = buckets.where("low < high").groupBy("rows", "x", "y").agg(F.min("key").alias("key")).select("key", "rows")
-    known = saved(known.join(buckets, "key"), "open-buckets")
     small, large = known.where(F.col("rows") <= SMALL_BUCKET), known.where(F.col("rows") > SMALL_BUCKET)
     other = small.select("key", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "component")])
     listed = small.join(other, "key").where(
         (F.col("id") < F.col("id_2")) & (F.col("component") != F.col("component_2"))
-        & (100 * F.least("n", "n_2") >= PERCENT * F.greatest("n", "n_2"))
+        & like_sized("n", "n_2")
     ).select(F.col("id").alias("a"), F.col("id_2").alias("b"))
     # A tile holds texts of one size band; larger bands are dealt into several tiles.
     band = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)) + 1e-9)
@@ -308,19 +313,21 @@ def group_similar(docs: DataFrame) -> DataFrame:
     # From here on, one text stands for all with the same shingles.
     single = firsts.join(same.where("id is not null"), [firsts["doc_id"] == same["id"],
                                                         firsts["digest"] == same["digest"]], "left_semi")
-    rare = single.select(F.explode("rare").alias("key"), F.col("doc_id").alias("id"))
-    bucket = Window.partitionBy("key")
-    rare = rare.select("key", "id", F.min("id").over(bucket).alias("hub"), F.max("id").over(bucket).alias("last"))
+    rare = single.select(F.explode("rare").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+    bucket, member = Window.partitionBy("key"), F.struct("id", "n")
+    rare = rare.select("key", "id", "n", F.min(member).over(bucket).alias("hub"), F.max("id").over(bucket).alias("last"))
     # Frequent shingles may have very many texts, so these are combined before they move.
-    common = single.select(F.explode("common").alias("key"), F.col("doc_id").alias("id"))
-    common = common.join(common.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")), "key")
-    members = saved(rare.unionByName(common).where("hub < last").drop("last"), "buckets")
+    common = single.select(F.explode("common").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"))
+    common = common.join(common.groupBy("key").agg(F.min(member).alias("hub"), F.max("id").alias("last")), "key")
+    members = saved(rare.unionByName(common).where("hub.id < last")
+                    .select(F.col("hub.id").alias("key"), F.col("hub.n").alias("hub_n"), "id", "n").distinct(), "buckets")
     sizes = single.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bits")
 
-    pairs = members.where("hub < id").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct()
+    pairs = members.where((F.col("key") < F.col("id")) & like_sized("n", "hub_n")).select(
+        F.col("key").alias("a"), F.col("id").alias("b"))
     links = similar_pairs(docs, pairs, sizes)
-    more = similar_pairs(docs, open_pairs(members, sizes, connect(links)), sizes)
-    components = connect(links.union(more))
+    known = open_buckets(members, connect(links))
+    components = connect(links.union(similar_pairs(docs, open_pairs(known, sizes), sizes)))
     groups = same.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return firsts.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(
         "doc_id", "n_shingles",
