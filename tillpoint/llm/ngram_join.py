@@ -248,18 +248,26 @@ def connect(links: DataFrame) -> DataFrame:
         links.select("b", "b").distinct())
 
 
-def compare_tiles(group: pa.Table) -> pa.Table:
-    """Unconnected pairs across two tiles whose bitmaps leave room for enough overlap."""
+def link_tiles(group: pa.Table) -> pa.Table:
+    """Links across two tiles that connect all texts which are similar.
+
+    Texts that a link has connected are not compared again, so there are fewer links than texts.
+    """
     bits = group["bits"].to_pylist()
     words = min(map(len, bits)) // 8
     bits = np.concatenate([stack([x], words) for x in bits])
-    ids, n, component, side = (group[c].to_numpy() for c in ("id", "n", "component", "side"))
+    sets = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
+    ids, n, side = (group[c].to_numpy() for c in ("id", "n", "side"))
+    component = group["component"].to_numpy().copy()
     right = np.flatnonzero(side == 1)
     found = []
     for i in np.flatnonzero(side == 0):
-        fit = right[may_reach(bits[i], bits[right], n[i], n[right]) & (component[right] != component[i])]
-        found += [(min(ids[i], x), max(ids[i], x)) for x in ids[fit]]
-    a, b = np.array(sorted(set(found)), np.int64).reshape(-1, 2).T
+        for j in right[may_reach(bits[i], bits[right], n[i], n[right]) & (component[right] != component[i])]:
+            if component[i] != component[j] and reaches(
+                    len(np.intersect1d(sets[i], sets[j], assume_unique=True)), n[i], n[j]):
+                found.append((ids[i], ids[j]))
+                component[component == component[j]] = component[i]
+    a, b = np.array(found, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
 
@@ -272,8 +280,8 @@ def open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     return saved(known.join(buckets.select("key", "rows"), "key"), "open-buckets")
 
 
-def open_pairs(known: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pairs of texts to compare exactly, from the buckets that hold unconnected texts."""
+def further_links(docs: DataFrame, known: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Links between the unconnected texts of the buckets in ``known``."""
     small, large = known.where(F.col("rows") <= SMALL_BUCKET), known.where(F.col("rows") > SMALL_BUCKET)
     other = small.select("key", *[F.col(c).alias(f"{c}_2") for c in ("id", "n", "component")])
     listed = small.join(other, "key").where(
@@ -294,8 +302,9 @@ def open_pairs(known: DataFrame, sizes: DataFrame) -> DataFrame:
     right = (dealt.withColumnsRenamed({"band": "band_2", "deal": "deal_2"})
              .join(pairs, ["key", "band_2", "deal_2"]).withColumn("side", F.lit(1)))
     tiled = (left.unionByName(right).join(sizes.select("id", "bits"), "id")
-             .groupBy("key", "band", "deal", "band_2", "deal_2").applyInArrow(compare_tiles, "a long, b long"))
-    return listed.union(tiled).distinct()
+             .join(sets_of(docs, large.select("id").distinct()), "id")
+             .groupBy("key", "band", "deal", "band_2", "deal_2").applyInArrow(link_tiles, "a long, b long"))
+    return similar_pairs(docs, listed.distinct(), sizes).union(saved(tiled, "links"))
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
@@ -327,7 +336,7 @@ def group_similar(docs: DataFrame) -> DataFrame:
         F.col("key").alias("a"), F.col("id").alias("b"))
     links = similar_pairs(docs, pairs, sizes)
     known = open_buckets(members, connect(links))
-    components = connect(links.union(similar_pairs(docs, open_pairs(known, sizes), sizes)))
+    components = connect(links.union(further_links(docs, known, sizes)))
     groups = same.join(components, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     return firsts.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left").select(
         "doc_id", "n_shingles",
