@@ -19,7 +19,10 @@ from tillpoint.llm import (
     lm_scoring,
     ngram_join,
     piece_counts,
+    ranked_search,
+    secret_scan,
     sharding,
+    source_divergence,
     token_files,
     toxicity,
 )
@@ -115,3 +118,28 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold(4) == 2
     model = language_id.fit(docs.where(~held_out))
     return language_id.predict(model, docs).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(table(spark, folder), table(spark, folder, "benchmark"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, how many of each kind, and a digest of those found by patterns."""
+    found = secret_scan.find_secrets(table(spark, folder))
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *(number(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source is from that of the other sources of its language."""
+    return source_divergence.compare_sources(table(spark, folder))
