@@ -1,15 +1,16 @@
 """Score texts for toxicity with a linear classifier trained by weak supervision.
 
-Many voters look at each labelled training text: a list of common insults, the words and word
-beginnings that the labelled texts show to be typical of toxic ones, the lack of any such sign, and
-the given label itself. A
-generative model estimates how often each voter fires on toxic and on other texts, and how far
-voters repeat each other; the probability it gives a text is the posterior label. A linear
-classifier over hashed words and word beginnings learns these labels and scores all texts.
+Many voters look at each labelled training text: lists of common insults in four languages, patterns such
+as threats, masked swear words and shouting, the words and word beginnings that the labelled texts show to
+be typical of toxic ones, the lack of any such sign, and the given label itself. A generative model
+estimates how often each voter fires on toxic and on other texts, and how far voters repeat each other;
+the probability it gives a text is the posterior label. A linear classifier over hashed words and word
+beginnings, chosen by their link with these posterior labels, learns them and scores all texts.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,11 +19,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.words import WordTable, keep_rows, letter_words, slices, texts
-
-#: Common English insults: one voter fires if a text has any of them.
-INSULTS = ["asshole", "bastard", "bitch", "cunt", "dumbass", "faggot", "fucker", "idiot", "imbecile", "loser",
-           "moron", "motherfucker", "nigger", "retard", "scum", "shithead", "slut", "stupid", "whore"]
+from tillpoint.llm.words import WordTable, keep_rows, letter_words, saved, slices, texts
+
+#: Common insults; for each list one voter fires if a text has any of them.
+INSULTS = {
+    "English": ["asshole", "bastard", "bitch", "cunt", "dumbass", "faggot", "fucker", "idiot", "imbecile", "loser",
+                "moron", "motherfucker", "nigger", "retard", "scum", "shithead", "slut", "stupid", "whore"],
+    "German": ["abschaum", "arschloch", "dummkopf", "fotze", "hurensohn", "idiot", "missgeburt", "schlampe",
+               "schwachkopf", "trottel", "vollidiot", "wichser"],
+    "French": ["abruti", "connard", "connasse", "crétin", "débile", "enculé", "idiot", "imbécile", "ordure", "pute", "salaud", "salope"],
+    "Spanish": ["basura", "cabrón", "escoria", "estúpido", "gilipollas", "idiota", "imbécil", "maricón", "pendejo", "puta", "subnormal"]}
+#: Ways to be toxic that need no insult from a list.
+PATTERNS = [re.compile(x) for x in (
+    r"(?i)\b(?:kill|hang|shoot) (?:yourself|yourselves|you all)\b|\bgo to hell\b|\bdrop dead\b|\bi(?:'ll| will) kill you\b",
+    r"(?i)\b(?:you|they) (?:are|re|'re) (?:all )?(?:worthless|pathetic|disgusting|trash|garbage|vermin|subhuman)\b|\bshut up\b",
+    r"(?i)\b(?:f[*#@$%-]+(?:ck|k)|sh[*#@$%-]+t|b[*#@$%-]+tch|a[*#@$%-]+hole|c[*#@$%-]+nt)",
+    r"(?:\b[A-Z]{3,}\b[ ,]+){3,}[A-Z]{3,}\b ?!|!{3,}")]
 #: The model learns from about so many labelled texts, chosen by a hash of doc_id.
 TRAINING_TEXTS = 15_000
 BUCKETS = 1 << 20
@@ -45,26 +57,69 @@ def word_features(words: list[bytes]) -> tuple[np.ndarray]:
     return found & (BUCKETS - 1),
 
 
+def signs(text: bytes) -> int:
+    """A bit for each word list and pattern that finds something in a text."""
+    words, whole = set(letter_words(text)), text.decode(errors="replace")
+    fired = [not words.isdisjoint(x) for x in INSULT_WORDS] + [bool(x.search(whole)) for x in PATTERNS]
+    return sum(1 << i for i, found in enumerate(fired) if found)
+
+
+INSULT_WORDS = [{w.encode() for w in words} for words in INSULTS.values()]
+
+
 def text_features(batches):
     table = WordTable(word_features)
     for part in slices(batches):
-        found = [np.unique(table.rows(letter_words(text))[0]) for text in part["text"].to_pylist()]
-        yield pa.RecordBatch.from_pydict({"toxic": part["toxic"].cast(pa.int32()),
-                                          "features": [x.astype(np.uint32).tobytes() for x in found]})
+        found = part["text"].to_pylist()
+        yield pa.RecordBatch.from_pydict({
+            "toxic": part["toxic"].cast(pa.int32()), "signs": [signs(text) for text in found],
+            "features": pa.array([np.unique(table.rows(letter_words(text))[0]) for text in found], pa.list_(pa.int32()))})
 
 
-def association(rows: np.ndarray, features: np.ndarray, toxic: np.ndarray, n: int):
-    """G-test of each feature's presence against the label, negative if it speaks for clean texts."""
-    total, positive = len(toxic), toxic.sum()
-    seen = np.bincount(features, minlength=n).astype(float)
-    hits = np.bincount(features, toxic[rows], minlength=n)
-    score = np.zeros(n)
+def link_strength(rows: DataFrame, labels: np.ndarray) -> np.ndarray:
+    """G-test of each feature's presence against the labels, negative if it speaks for clean texts.
+
+    Spark counts the texts of each feature; only the counts of features in several texts come back.
+    """
+    given = rows.sparkSession.createDataFrame(pa.table({"row": np.arange(len(labels)), "label": labels}))
+    counts = (rows.select("row", F.explode("features").alias("feature")).join(F.broadcast(given), "row")
+              .groupBy("feature").agg(F.count("*").alias("texts"), F.sum("label").alias("hits"))
+              .where(F.col("texts") >= LEAST_TEXTS).toArrow())
+    seen, hits = counts["texts"].to_numpy().astype(float), counts["hits"].to_numpy()
+    total, positive = len(labels), labels.sum()
+    score = np.zeros(len(seen))
     for count, base, share in (
             (hits, seen, positive), (seen - hits, seen, total - positive),
             (positive - hits, total - seen, positive), (total - positive - seen + hits, total - seen, total - positive)):
-        expected = base * share / max(total, 1)
+        expected = base * share / total
         score += np.where(count > 0, count * np.log(np.maximum(count, 1e-9) / np.maximum(expected, 1e-9)), 0)
-    return np.where(seen >= LEAST_TEXTS, 2 * score, 0) * np.where(hits * total >= seen * positive, 1, -1)
+    strength = np.zeros(BUCKETS, np.float32)
+    strength[counts["feature"].to_numpy()] = 2 * score * np.where(hits * total >= seen * positive, 1, -1)
+    return strength
+
+
+def chosen_features(rows: DataFrame, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each chosen feature of each training text: the text's row and the feature's place.
+
+    ``places`` has a place for each bucket, or -1 if it isn't chosen.
+    """
+    sent = rows.sparkSession.sparkContext.broadcast(places)
+
+    def run(batches):
+        for batch in batches:
+            found = [sent.value[x.as_py()] for x in batch["features"]]
+            yield pa.RecordBatch.from_pydict({"row": batch["row"], "places": [x[x >= 0].tobytes() for x in found]})
+    found = rows.select("row", "features").mapInArrow(run, "row long, places binary").toArrow()
+    sent.destroy()
+    held = [np.frombuffer(x, np.int16) for x in found["places"].to_pylist()]
+    return np.repeat(found["row"].to_numpy(), [len(x) for x in held]), np.concatenate(held).astype(np.int64)
+
+
+def places_of(features: np.ndarray, other: int) -> np.ndarray:
+    """For each bucket its place among ``features``, or ``other``."""
+    places = np.full(BUCKETS, other, np.int16)
+    places[features] = np.arange(len(features))
+    return places
 
 
 def posterior_labels(votes: np.ndarray, rounds: int = 20) -> np.ndarray:
@@ -134,38 +189,34 @@ def fit(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS
     labels = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
     share = training_texts / max(1, labels.count())
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(1, share) * (1 << 30)))
-    # At most about training_texts rows of two numbers.
-    rows = (texts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxic")
-            .mapInArrow(text_features, "toxic int, features binary").toArrow())
-    return learn([np.frombuffer(x, np.uint32) for x in rows["features"].to_pylist()],
-                 rows["toxic"].to_numpy().astype(float))
-
-
-def learn(found: list[np.ndarray], toxic: np.ndarray) -> Model:
-    """A model from the distinct features of each training text and its label."""
-    if not len(toxic):
+    found = saved(texts(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "toxic")
+                  .mapInArrow(text_features, "toxic int, signs long, features array<int>")
+                  .withColumn("id", F.monotonically_increasing_id()), "training-texts")
+    given = found.select("id", "toxic", "signs").toArrow().sort_by("id")
+    if not len(given):
         return Model(np.zeros(BUCKETS, np.int16), np.zeros(1), -30.0)
-    at = np.repeat(np.arange(len(found)), [len(x) for x in found])
-    features = np.concatenate(found).astype(np.int64)
+    numbers = found.sparkSession.createDataFrame(pa.table({"id": given["id"], "row": np.arange(len(given))}))
+    return learn(found.join(F.broadcast(numbers), "id"), given["toxic"].to_numpy().astype(float), given["signs"].to_numpy())
+
 
-    strength = association(at, features, toxic, BUCKETS)
-    typical = np.argsort(-strength, kind="stable")[:VOTERS]
-    votes = np.zeros((len(toxic), 3 + VOTERS), bool)
+def learn(rows: DataFrame, toxic: np.ndarray, signs: np.ndarray) -> Model:
+    """A model from training texts: ``rows`` (row, features), and by row the given label and the signs."""
+    typical = np.argsort(-link_strength(rows, toxic), kind="stable")[:VOTERS]
+    n_signs = len(INSULTS) + len(PATTERNS)
+    votes = np.zeros((len(toxic), 2 + n_signs + VOTERS), bool)
     votes[:, 0] = toxic > 0
-    insults = word_features([w.encode() for w in INSULTS])[0][:, 0]
-    votes[at[np.isin(features, insults)], 1] = True
-    for i, feature in enumerate(typical, 2):
-        votes[at[features == feature], i] = True
+    votes[:, 1:1 + n_signs] = signs[:, None] >> np.arange(n_signs) & 1
+    at, place = chosen_features(rows, places_of(typical, -1))
+    votes[at, 1 + n_signs + place] = True
     votes[:, -1] = ~votes[:, 1:].any(1)  # no sign at all
     labels = posterior_labels(votes)
 
-    used = np.argsort(-np.abs(strength), kind="stable")[:FEATURES]
-    used = used[np.abs(strength[used]) >= LEAST_STRENGTH]
-    places = np.full(BUCKETS, len(used), np.int16)
-    places[used] = np.arange(len(used))
-    kept = places[features] < len(used)
-    weights = logistic_weights(at[kept], places[features[kept]].astype(np.int64), labels, len(used))
-    return Model(places, np.append(weights[:-1], 0.0), float(weights[-1]))
+    strength = np.abs(link_strength(rows, labels))
+    used = np.argsort(-strength, kind="stable")[:FEATURES]
+    used = used[strength[used] >= LEAST_STRENGTH]
+    at, place = chosen_features(rows, places_of(used, -1))
+    weights = logistic_weights(at, place, labels, len(used))
+    return Model(places_of(used, len(used)), np.append(weights[:-1], 0.0), float(weights[-1]))
 
 
 def score(model: Model, docs: DataFrame) -> DataFrame:
