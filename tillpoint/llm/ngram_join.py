@@ -31,7 +31,10 @@ PERCENT = 80
 #: At most so many shingles are known as frequent, which bounds their broadcast to 24 MB.
 MOST_FREQUENT = 2_000_000
 COUNTED_AT_ONCE = 5_000_000
-TILE = 256
+#: A tile holds about so many texts and so many shingles at most, 16 MB of them.
+TILE = 1024
+TILE_SHINGLES = 2_000_000
+TILE_PAIR = ["key", "band", "deal", "band_2", "deal_2"]
 #: In buckets of up to so many texts, Spark lists the pairs; larger ones are cut into tiles.
 SMALL_BUCKET = 16
 #: Size of the bitmap that picks the texts to compare: 8 MB. Beyond some millions of such texts it
@@ -248,36 +251,62 @@ def connect(links: DataFrame) -> DataFrame:
         links.select("b", "b").distinct())
 
 
+class Tile:
+    """Texts of two tiles, or of a single one that is compared with itself."""
+
+    def __init__(self, group: pa.Table):
+        bits = group["bits"].to_pylist()
+        words = min(map(len, bits)) // 8
+        self.bits = np.concatenate([stack([x], words) for x in bits])
+        self.ids, self.n, side = (group[c].to_numpy() for c in ("id", "n", "side"))
+        self.component = group["component"].to_numpy().copy()
+        self.left, self.right = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        if not len(self.right):
+            self.right = self.left
+
+    def partners(self, i: int) -> np.ndarray:
+        """Unconnected texts on the right that may be similar to text ``i`` by size and bitmap."""
+        right = self.right
+        return right[may_reach(self.bits[i], self.bits[right], self.n[i], self.n[right])
+                     & (self.component[right] != self.component[i])]
+
+
+def texts_with_partners(group: pa.Table) -> pa.Table:
+    """Texts that may be similar to an unconnected one, by their bitmaps, with these."""
+    tile = Tile(group)
+    found = np.zeros(len(tile.ids), bool)
+    for i in tile.left:
+        partners = tile.partners(i)
+        found[partners] = True
+        found[i] |= len(partners) > 0
+    return pa.table({"id": tile.ids[found], "bits": group["bits"].filter(pa.array(found))})
+
+
 def link_tiles(group: pa.Table) -> pa.Table:
-    """Links across two tiles that connect all texts which are similar.
+    """Links that connect all texts which are similar, by exact overlap.
 
     Texts that a link has connected are not compared again, so there are fewer links than texts.
     """
-    bits = group["bits"].to_pylist()
-    words = min(map(len, bits)) // 8
-    bits = np.concatenate([stack([x], words) for x in bits])
+    tile = Tile(group)
     sets = [np.frombuffer(x, np.uint64) for x in group["shingles"].to_pylist()]
-    ids, n, side = (group[c].to_numpy() for c in ("id", "n", "side"))
-    component = group["component"].to_numpy().copy()
-    right = np.flatnonzero(side == 1)
-    found = []
-    for i in np.flatnonzero(side == 0):
-        for j in right[may_reach(bits[i], bits[right], n[i], n[right]) & (component[right] != component[i])]:
+    found, component = [], tile.component
+    for i in tile.left:
+        for j in tile.partners(i):
             if component[i] != component[j] and reaches(
-                    len(np.intersect1d(sets[i], sets[j], assume_unique=True)), n[i], n[j]):
-                found.append((ids[i], ids[j]))
+                    len(np.intersect1d(sets[i], sets[j], assume_unique=True)), tile.n[i], tile.n[j]):
+                found.append((tile.ids[i], tile.ids[j]))
                 component[component == component[j]] = component[i]
     a, b = np.array(found, np.int64).reshape(-1, 2).T
     return pa.table({"a": a, "b": b})
 
 
 def open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``members`` (key, id, n) of buckets that hold unconnected texts, with component and bucket size."""
+    """The ``members`` (key, id, n) of buckets that hold unconnected texts, with component and the bucket's size."""
     known = (members.select("key", "id", "n").join(components, "id", "left")
              .withColumn("component", F.coalesce("component", "id")))
-    buckets = known.groupBy("key").agg(F.count("*").alias("rows"), F.min("component").alias("low"),
-                                       F.max("component").alias("high")).where("low < high")
-    return saved(known.join(buckets.select("key", "rows"), "key"), "open-buckets")
+    buckets = known.groupBy("key").agg(F.count("*").alias("rows"), F.sum("n").alias("shingles"),
+                                       F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return saved(known.join(buckets.select("key", "rows", "shingles"), "key"), "open-buckets")
 
 
 def further_links(docs: DataFrame, known: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -288,23 +317,34 @@ def further_links(docs: DataFrame, known: DataFrame, sizes: DataFrame) -> DataFr
         (F.col("id") < F.col("id_2")) & (F.col("component") != F.col("component_2"))
         & like_sized("n", "n_2")
     ).select(F.col("id").alias("a"), F.col("id_2").alias("b"))
-    # A tile holds texts of one size band; larger bands are dealt into several tiles.
+    # Only texts that have a partner by their bitmaps send their shingles.
+    open_texts = saved(tiled(large).join(sizes.select("id", "bits"), "id").groupBy(TILE_PAIR)
+                       .applyInArrow(texts_with_partners, "id long, bits binary").distinct(), "open-texts")
+    exact = (tiled(large.join(open_texts, "id", "left_semi")).join(open_texts, "id")
+             .join(sets_of(docs, open_texts.select("id")), "id")
+             .groupBy(TILE_PAIR).applyInArrow(link_tiles, "a long, b long"))
+    return similar_pairs(docs, listed.distinct(), sizes).union(saved(exact, "links"))
+
+
+def tiled(members: DataFrame) -> DataFrame:
+    """The texts of large buckets, once for each two tiles to compare, with the side they are on.
+
+    A tile holds texts of one size band; larger bands are dealt into several tiles.
+    """
     band = F.floor(F.log("n") / F.log(F.lit(100 / PERCENT)) + 1e-9)
-    dealt = large.select("key", "id", "n", "component", band.alias("band"),
-                         F.pmod(F.xxhash64("id"), F.ceil(F.col("rows") / TILE)).alias("deal"))
+    deals = F.ceil(F.greatest(F.col("rows") / TILE, F.col("shingles") / TILE_SHINGLES))
+    dealt = members.select("key", "id", "n", "component", band.alias("band"), F.pmod(F.xxhash64("id"), deals).alias("deal"))
     tiles = dealt.groupBy("key", "band", "deal").agg(F.min("component").alias("low"),
                                                      F.max("component").alias("high"))
     other = tiles.select("key", *[F.col(c).alias(f"{c}_2") for c in ("band", "deal", "low", "high")])
     pairs = tiles.join(other, "key").where(
         "(band_2 = band and deal_2 >= deal or band_2 = band + 1) and least(low, low_2) < greatest(high, high_2)"
-    ).select("key", "band", "deal", "band_2", "deal_2")
+    ).select(TILE_PAIR)
     left = dealt.join(pairs, ["key", "band", "deal"]).withColumn("side", F.lit(0))
+    # A tile that is compared with itself is sent once.
     right = (dealt.withColumnsRenamed({"band": "band_2", "deal": "deal_2"})
-             .join(pairs, ["key", "band_2", "deal_2"]).withColumn("side", F.lit(1)))
-    tiled = (left.unionByName(right).join(sizes.select("id", "bits"), "id")
-             .join(sets_of(docs, large.select("id").distinct()), "id")
-             .groupBy("key", "band", "deal", "band_2", "deal_2").applyInArrow(link_tiles, "a long, b long"))
-    return similar_pairs(docs, listed.distinct(), sizes).union(saved(tiled, "links"))
+             .join(pairs.where("band <> band_2 or deal <> deal_2"), ["key", "band_2", "deal_2"]).withColumn("side", F.lit(1)))
+    return left.unionByName(right)
 
 
 def group_similar(docs: DataFrame) -> DataFrame:
