@@ -140,10 +140,12 @@ def apply_lines(changes, lines: dict, orders: set, product_at):
     return apply_keyed(priced_changes, lines, ("order_id", "product_id"), lambda k: True, refs_ok)
 
 
-def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: dict):
+def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: dict, zips: set,
+              after: int = -1, upto: float = float("inf"), logged: set | None = None, had_lines: set | None = None):
     """All four change sets in one seq order, each check against the current state.
 
-    Returns (products, customers, orders, lines, history), keyed like the inputs.
+    Only seqs above ``after`` and up to ``upto`` count; ``logged`` holds products with earlier price
+    changes, and every order that gets a line is added to ``had_lines``. Returns (products, customers, orders, lines, history), keyed like the inputs.
     """
     P, C, O, L = dict(products), dict(customers), dict(orders), dict(lines)
     per_product, per_order, per_customer = {}, {}, {}
@@ -157,8 +159,9 @@ def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: d
         bump(per_order, o, 1)
     for o in O.values():
         bump(per_customer, o["customer_id"], 1)
-    logged, history = set(), []
-    merged = sorted(((c, s) for s in KEYS for c in valid_changes(root, s)), key=lambda t: t[0]["seq"])
+    logged, history = set() if logged is None else logged, []
+    merged = sorted(((c, s) for s in KEYS for c in valid_changes(root, s) if after < c["seq"] <= upto),
+                    key=lambda t: t[0]["seq"])
     for c, source in merged:
         b, a, op = c["before"], c["after"], c["op"]
         if source == "product_changes":
@@ -185,6 +188,8 @@ def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: d
         elif source == "customer_changes":
             k1 = None if b is None else (b["customer_id"],)
             k2 = None if a is None else (a["customer_id"],)
+            if a is not None and a["zip"] is not None and a["zip"] not in zips:
+                continue
             if op == "I":
                 if k2 not in C:
                     C[k2] = a
@@ -231,6 +236,8 @@ def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: d
 
             def add(k):
                 L[k] = row
+                if had_lines is not None:
+                    had_lines.add(k[0])
                 bump(per_order, k[0], 1)
                 bump(per_product, k[1], 1)
 
@@ -252,3 +259,33 @@ def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: d
                 remove(k1)
                 add(k2)
     return P, C, O, L, history
+
+
+def admit(root: str, products: dict, customers: dict, orders: dict) -> tuple[dict, dict, list, list, list]:
+    """Each unit's decision and row counts, the rows of rejected units, and the accepted
+    customers, orders and lines."""
+    units = {}
+    for txn, kind, c, o, ln, _ in duck(root).execute(
+            "SELECT DISTINCT txn_id, kind, customer_row, order_row, line_row, ts FROM txn_rows").fetchall():
+        rows = units.setdefault(txn, {"customer": [], "order": [], "line": []})
+        row = {"customer": c, "order": o, "line": ln}[kind]
+        rows[kind].append(row)
+    inserts = {}
+    for txn, rows in units.items():
+        for kind in ("customer", "order"):
+            for i in {r[f"{kind}_id"] for r in rows[kind]}:
+                inserts[kind, i] = inserts.get((kind, i), 0) + 1
+    decisions, new = {}, ([], [], [])
+    for txn, rows in units.items():
+        own_c, own_o = ([r[f"{kind}_id"] for r in rows[kind]] for kind in ("customer", "order"))
+        pairs = [(r["order_id"], r["product_id"]) for r in rows["line"]]
+        fine = (all(i is not None and (i,) not in customers and inserts["customer", i] == 1 for i in own_c)
+                and all(i is not None and (i,) not in orders and inserts["order", i] == 1 for i in own_o)
+                and all(len(x) == len(set(x)) for x in (own_c, own_o, pairs))
+                and all(r["customer_id"] is None or (r["customer_id"],) in customers or r["customer_id"] in own_c for r in rows["order"])
+                and all(o in own_o and p in products for o, p in pairs)
+                and all(r["quantity"] is not None and r["quantity"] >= 1 for r in rows["line"]))
+        decisions[txn] = (fine, *(len(rows[k]) for k in ("customer", "order", "line")))
+        for kept, kind in zip(new, ("customer", "order", "line")):
+            kept += rows[kind] if fine else []
+    return decisions, units, *new

@@ -24,8 +24,9 @@ def world(request, spark):
     customers = {(r.customer_id,): r.asDict() for r in st.customers.collect()}
     orders = {(r.order_id,): r.asDict() for r in st.orders.collect()}
     lines = {(r.order_id, r.product_id): r.asDict() for r in st.priced_lines.collect()}
+    zips = {r.zip for r in st.zips.collect()}
     return {"root": root, "state": st, "products": products, "customers": customers,
-            "orders": orders, "lines": lines}
+            "orders": orders, "lines": lines, "zips": zips}
 
 
 def _products(world):
@@ -54,7 +55,7 @@ def test_apply_customer_changes(spark, world):
     buyers = {o["customer_id"] for o in world["orders"].values()}
     changes = brute.valid_changes(world["root"], "customer_changes")
     state, _ = brute.apply_keyed(changes, world["customers"], ("customer_id",),
-                                 lambda k: k[0] not in buyers, lambda a, c: True)
+                                 lambda k: k[0] not in buyers, lambda a, c: a["zip"] is None or a["zip"] in world["zips"])
     cols = ["customer_id", "first_name", "last_name", "email", "address", "birth_date", "zip"]
     got = rows_of(jobs.apply_customer_changes(spark, world["root"]).collect())
     assert got == rows_of(tuple(v[c] for c in cols) for v in state.values())
@@ -140,7 +141,7 @@ def test_summaries_equal_full_rebuild(spark, world):
 
 def test_summary_after_all_changes(spark, world):
     P, C, O, L, _ = brute.apply_all(world["root"], world["products"], world["customers"],
-                                    world["orders"], world["lines"])
+                                    world["orders"], world["lines"], world["zips"])
     frame = {
         "products": (P.values(), "product_id bigint, app string, price decimal(12,2)"),
         "customers": (C.values(), "customer_id bigint, first_name string, last_name string, "

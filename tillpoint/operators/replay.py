@@ -70,11 +70,13 @@ class Replayed:
 
     ``events``: one row per event with ``applied``, ``exists_before``,
     ``exists_after`` and, when values were scanned, ``value_before`` and
-    ``value_after``. ``table``: the final rows as ``<keys>, row``.
+    ``value_after``. ``table``: the final rows as ``<keys>, row``. ``changed``:
+    the keys of applied events with their final row, NULL if it is gone.
     """
 
     events: DataFrame
     table: DataFrame
+    changed: DataFrame
 
 
 def _eff_ok(role: Column) -> Column:
@@ -173,10 +175,12 @@ def replay(events: DataFrame, initial: DataFrame, keys: list[str], width: Column
     per_key = (final.groupBy(*keys)
                .agg(F.max_by(setting, F.when(setting.isNotNull(), F.col("seq"))).alias("_e"),
                     F.max_by(value_set, F.when(value_set.isNotNull(), F.col("seq"))).alias("_v"),
-                    F.first("init_exists").alias("_ie"), F.first("init_value").alias("_iv")))
+                    F.first("init_exists").alias("_ie"), F.first("init_value").alias("_iv"),
+                    F.max("applied").alias("_any")))
     touched = (per_key.where(F.coalesce("_e", "_ie"))
                .select(*keys, F.coalesce("_v", "_iv").alias("row")))
     untouched = initial.select(*keys, "row").join(per_key.select(*keys), keys, "left_anti")
     table = untouched.unionByName(touched)
     events_out = final.drop("_dec", "_hist", "init_value")
-    return Replayed(events_out, table)
+    changed = per_key.where("_any").select(*keys, F.when(F.coalesce("_e", "_ie"), F.coalesce("_v", "_iv")).alias("row"))
+    return Replayed(events_out, table, changed)

@@ -3,38 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillpoint import schemas
 from tillpoint.operators import admission, pricing
 from tillpoint.plans.state import LoadedState
+from tillpoint.plans.upkeep import LINE_KEY, accepted_rows, decide
 
 
 def admit_transactions(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Admit each unit whole or reject it whole against the loaded state.
 
-    Appends the accepted rows as new versions of customer, orders and
-    order_line (new lines priced from the catalogue, new orders totalled),
-    and writes the rejected units' rows with their reasons.
+    Adds the accepted rows to the newest stored customer, orders and order_line tables, or to the loaded
+    ones if nothing is stored yet; rows that are there already stay as they are. New lines are priced from
+    the catalogue and new orders totalled. Rejected units' rows are written with their reasons.
     """
     state = LoadedState(spark, root, warehouse)
-    txn = state.raw("txn_rows")
-    decisions, failures = admission.admit(txn, state.customers, state.orders, state.products)
-    decisions = decisions.checkpoint(eager=True)
-    accepted = decisions.where(F.col("accepted")).select("txn_id")
-    units = admission.split_units(txn)
-    new_customers = units.customers.join(accepted, "txn_id", "left_semi").select("row.*")
-    new_orders = units.orders.join(accepted, "txn_id", "left_semi").select("row.*")
-    new_lines = units.lines.join(accepted, "txn_id", "left_semi").select("row.*")
-    priced, totalled = pricing.calculate_totals(new_lines, new_orders, state.products)
-    store = state.store
-    store.write("customer", state.customers.unionByName(new_customers), schemas.CUSTOMER)
-    store.write("orders", state.totalled_orders.unionByName(totalled), schemas.ORDERS)
-    store.write("order_line", state.priced_lines.unionByName(priced), schemas.ORDER_LINE)
-    reasons = failures.groupBy("txn_id").agg(F.array_sort(F.collect_set("reason")).alias("reasons"))
-    rejected_rows = (txn.join(decisions.where(~F.col("accepted")).select("txn_id"), "txn_id", "left_semi")
-                     .join(reasons, "txn_id", "left"))
-    store.write("rejected_units", rejected_rows)
+    store, txn = state.store, state.raw("txn_rows")
+    decisions, rejected = decide(txn, state.customers, state.orders, state.products)
+    new_customers, new_orders, new_lines = accepted_rows(txn, decisions)
+    lines, orders = pricing.calculate_totals(new_lines, new_orders, state.products)
+    for name, loaded, new, keys in (("customer", state.customers, new_customers, ["customer_id"]),
+                                    ("orders", state.totalled_orders, orders, ["order_id"]),
+                                    ("order_line", state.priced_lines, lines, LINE_KEY)):
+        schema = schemas.STORED_TABLES[name]
+        stored = store.read(name, schema) if store.exists(name) else loaded
+        store.write(name, stored.unionByName(new.join(stored.select(keys), keys, "left_anti"), allowMissingColumns=True), schema)
+    store.write("rejected_units", rejected)
     return decisions
 
 

@@ -86,10 +86,12 @@ class ChangeState(LoadedState):
     def customer_replay(self) -> Replayed:
         events = change_events(self.valid("customer_changes"), ["customer_id"])
         buyers = _flag(self.orders, "customer_id", "_buyer")
+        zips = self.zips.select(F.col("zip").alias("_zip"))
         events = (events.join(buyers, "customer_id", "left")
+                  .join(zips, F.col("value.zip") == F.col("_zip"), "left")
                   .withColumn("ok", F.when(F.col("role").isin("del", "out"), F.col("_buyer").isNull())
-                              .otherwise(F.lit(True)))
-                  .drop("_buyer"))
+                              .otherwise(F.col("value.zip").isNull() | F.col("_zip").isNotNull()))
+                  .drop("_buyer", "_zip"))
         initial = self.customers.select("customer_id", F.struct(*schemas.CUSTOMER.fieldNames()).alias("row"))
         return replay(events, initial, ["customer_id"], self.width)
 
@@ -181,7 +183,7 @@ class ChangeState(LoadedState):
 
     @cached_property
     def combined(self) -> CombinedReplay:
-        start = Tables(self.products, self.customers, self.totalled_orders, self.priced_lines)
+        start = Tables(self.products, self.customers, self.totalled_orders, self.priced_lines, self.zips)
         return CombinedReplay(start, {s: self.valid(s) for s in SOURCES}, self.width)
 
     # --- summary ---

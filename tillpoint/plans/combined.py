@@ -6,6 +6,8 @@ checks read the state that every earlier change of every table left:
 * a line insert or update needs its order and its product to exist at that
   moment, and takes the product's price in force then;
 * an order insert or update needs a NULL buyer or a customer existing then;
+* a customer insert or update needs a NULL zip or one in the zip table, which
+  no change alters;
 * a product delete (or key move) is refused while the product has a line,
   or once it has a logged price change; a customer delete while the
   customer has an order; an order delete while the order has a line.
@@ -30,7 +32,6 @@ from pyspark.sql import functions as F
 
 from tillpoint import schemas
 from tillpoint.functions.text import extend_price
-from tillpoint.operators import changes as ch
 from tillpoint.operators import summary
 from tillpoint.operators.replay import Replayed, change_events, replay
 from tillpoint.operators.scan import Scan, as_of, prefix_scan
@@ -59,12 +60,13 @@ def logged_prices(events: DataFrame) -> DataFrame:
 
 @dataclass
 class Tables:
-    """A state of the four stored tables (lines priced) and the history's products."""
+    """A state of the stored tables (lines priced) and the history's products."""
 
     products: DataFrame
     customers: DataFrame
     orders: DataFrame
     lines: DataFrame
+    zips: DataFrame
     history_products: DataFrame | None = None
 
 
@@ -148,7 +150,7 @@ class CombinedReplay:
         else:
             rep = replay(events, self._init_rows(s.lines, ["order_id", "product_id"], schemas.ORDER_LINE),
                          ["order_id", "product_id"], self.width)
-        return Replayed(rep.events.checkpoint(eager=True), rep.table)
+        return Replayed(rep.events.checkpoint(eager=True), rep.table, rep.changed)
 
     def _priced_lines(self, products: Replayed) -> DataFrame:
         """Line events with their value priced at the product price in force."""
@@ -193,7 +195,7 @@ class CombinedReplay:
         return p_ok.select("seq", "role", "ok")
 
     def _customer_flags(self, reps: dict[str, Replayed]) -> DataFrame:
-        """Customer deletes and key moves need no order."""
+        """Customer deletes and key moves need no order; inserts and updates a known zip."""
         role = F.col("role")
         o_app = self._live(reps["order_changes"].events).where(F.col("applied"))
         old_c = F.col("value_before.customer_id")
@@ -207,8 +209,11 @@ class CombinedReplay:
         c_rm = self.events["customer_changes"].where(role.isin(*REMOVES)).select("seq", "role", "customer_id")
         c_n = counts_as_of(c_rm, order_deltas, self._counts0(self.refs.orders, "customer_id", c_rm),
                            "customer_id", self.width)
-        return (c_rm.join(c_n, ["seq", "customer_id"], "left")
-                .select("seq", "role", (F.col("n") == 0).alias("ok")))
+        c_add = self.events["customer_changes"].where(role.isin(*ADDS) & F.col("value.zip").isNotNull())
+        zips = self.start.zips.select(F.col("zip").alias("_zip"))
+        return (c_rm.join(c_n, ["seq", "customer_id"], "left").select("seq", "role", (F.col("n") == 0).alias("ok"))
+                .unionByName(c_add.join(zips, F.col("value.zip") == F.col("_zip"), "left")
+                             .select("seq", "role", F.col("_zip").isNotNull().alias("ok"))))
 
     def _order_flags(self, reps: dict[str, Replayed]) -> DataFrame:
         """Order inserts and updates need their buyer; deletes and moves need no line."""
@@ -257,7 +262,8 @@ class CombinedReplay:
                  "customer_changes": (self.start.customers, schemas.CUSTOMER),
                  "order_changes": (self.start.orders, schemas.ORDER_ROW),
                  "line_changes": (self.start.lines, schemas.ORDER_LINE)}[source]
-        return Replayed(events, self._init_rows(start[0], keys, start[1]))
+        rows = self._init_rows(start[0], keys, start[1])
+        return Replayed(events, rows, rows.limit(0))
 
     @cached_property
     def replays(self) -> dict[str, Replayed]:
@@ -370,8 +376,3 @@ class CombinedReplay:
         """``stored`` buyer summary with the affected products' rows recomputed."""
         return summary.refresh_rows(stored, self.affected_products(), final.products, final.lines,
                                     final.orders, final.customers)
-
-
-def valid_sets(changes: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Valid changes of each change set, each seq once."""
-    return {s: ch.valid_changes(df, schemas.CHANGE_KEYS[s]) for s, df in changes.items()}

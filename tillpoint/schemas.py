@@ -154,6 +154,14 @@ PRODUCT_SUMMARY = T.StructType([
     T.StructField("customers", T.StringType()),
 ])
 
+# How many lines a buyer name has of a product.
+BUYER_COUNT = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("last_name", T.StringType()),
+    T.StructField("first_name", T.StringType()),
+    T.StructField("lines", T.LongType()),
+])
+
 PRICE_HISTORY = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("product_id", T.LongType()),
@@ -177,6 +185,7 @@ STORED_TABLES = {
     "orders": ORDERS,
     "order_line": ORDER_LINE,
     "product_summary": PRODUCT_SUMMARY,
+    "buyer_count": BUYER_COUNT,
     "price_history": PRICE_HISTORY,
     "rejects": REJECTS,
 }

@@ -1,15 +1,12 @@
-"""Readers for the raw inputs.
+"""Reader for the raw inputs as Parquet tables.
 
-The raw files arrive either as Parquet tables holding the fields of the
-delimited files (one table per file kind, with file name and line number),
-or as the delimited files themselves.
+These hold the fields of the delimited files, one table per file kind, with file name and line number.
+The files themselves are read by :mod:`tillpoint.sources.delimited`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillpoint.schemas import RAW_TABLES
 
@@ -28,39 +25,3 @@ DELIMITED_LAYOUTS = {
     "order_file": (["order_id", "customer_id"], False),
     "order_unit_file": (["order_id", "product_id"], False),
 }
-
-
-def read_delimited(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read delimited files of one kind into the raw-table shape.
-
-    Fields bind by position and are read as text: no quote character, every
-    comma splits. Keys that are not integers become NULL and are rejected
-    later. ``line_no`` is a position that orders the lines of one file (its
-    block offset, then the row within the block), so "first line wins" holds.
-    """
-    fields, header = DELIMITED_LAYOUTS[kind]
-    text_schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    df = (spark.read.schema(text_schema)
-          .option("header", str(header).lower())
-          .option("quote", "")
-          .option("escape", "")
-          .option("mode", "PERMISSIVE")
-          .csv(path))
-    # CRLF line ends leave a carriage return on the last field.
-    last = fields[-1]
-    df = df.withColumn(last, F.regexp_replace(F.col(last), "\r$", ""))
-    target = RAW_TABLES[kind]
-    cols = []
-    for f in fields:
-        dtype = target[f].dataType
-        c = F.col(f)
-        cols.append((F.expr(f"try_cast(trim(`{f}`) as bigint)") if isinstance(dtype, T.LongType)
-                     else c).alias(f))
-    if kind == "order_unit_file":
-        return df.select(*cols)
-    # Split offset, then the row's index inside its read partition (the low
-    # 33 bits of monotonically_increasing_id).
-    position = (F.col("_metadata.file_block_start") * F.lit(1 << 24)
-                + F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-    return df.select(*cols, F.col("_metadata.file_name").alias("src_file"),
-                     position.alias("line_no"))

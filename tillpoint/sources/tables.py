@@ -35,6 +35,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system, as Spark reports those of files."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it doesn't exist."""
+    fs, p = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select and cast ``df`` to ``schema``; missing nullable columns become NULL."""
     cols = []
