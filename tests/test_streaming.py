@@ -76,6 +76,25 @@ def test_price_history_exactly_once_after_rerun_batch(spark, sf0001):
     assert rows_of(got.collect()) == rows_of(jobs.price_history_log(spark, sf0001).collect())
 
 
+def test_files_in_any_order(spark, sf0001):
+    """The middle third comes last, in a run of its own."""
+    work = Path(tempfile.mkdtemp(prefix="order-test-"))
+    paths, cuts, tables = _split_feeds(sf0001, work / "in")
+    feeds = ["product_changes", "line_changes"]
+    for jobs_paths, stream, batch in (
+            (feeds[:1], feed.stream_price_history, jobs.price_history_log),
+            (feeds, feed.stream_order_totals, jobs.order_totals_after_line_changes)):
+        folder = work / stream.__name__
+        for s in jobs_paths:
+            (folder / s).mkdir(parents=True)
+        where = {s: (str(folder / s), "*.parquet") for s in jobs_paths}
+        for parts in ([(None, cuts[0], "a"), (cuts[1], None, "c")], [(cuts[0], cuts[1], "b")]):
+            for lo, hi, name in parts:
+                _write_part(tables, folder, jobs_paths, lo, hi, name)
+            got = stream(spark, sf0001, str(work / f"{stream.__name__}-wh"), where)
+        assert rows_of(got.collect()) == rows_of(batch(spark, sf0001).collect())
+
+
 def test_order_totals_stream(spark, sf0001):
     got = feed.stream_order_totals(spark, sf0001)
     assert rows_of(got.collect()) == rows_of(jobs.order_totals_after_line_changes(spark, sf0001).collect())

@@ -380,7 +380,7 @@ def store_final_tables(state: ChangeState) -> Tables:
     return Tables(stored("product", final.products, schemas.PRODUCT),
                   stored("customer", final.customers, schemas.CUSTOMER),
                   stored("orders", final.orders, schemas.ORDERS),
-                  stored("order_line", final.lines, schemas.ORDER_LINE))
+                  stored("order_line", final.lines, schemas.ORDER_LINE), final.zips)
 
 
 def summary_after_all_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:

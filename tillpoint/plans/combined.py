@@ -328,7 +328,7 @@ class CombinedReplay:
         """The four tables after the last change; order totals kept current."""
         lines = self.table("line_changes")
         return Tables(self.table("product_changes"), self.table("customer_changes"),
-                      self.order_totals(lines, self._orders_with_stored_totals()), lines)
+                      self.order_totals(lines, self._orders_with_stored_totals()), lines, self.start.zips)
 
     def _orders_with_stored_totals(self) -> DataFrame:
         """Final orders with their stored total, NULL for an order key that was inserted or removed."""

@@ -108,8 +108,8 @@ class TableStore:
             raise FileNotFoundError(f"table {name} has no version up to {upto} in {self.root}")
         return self.read(name, schema, known[-1])
 
-    def read_parts(self, name: str, schema: T.StructType, before: str) -> DataFrame:
-        """Rows of an append-only table from the parts named before ``before``.
+    def read_parts(self, name: str, schema: T.StructType, before: str, since: str = "") -> DataFrame:
+        """Rows of an append-only table from the parts named from ``since`` on and before ``before``.
 
         An empty table when nothing was appended yet.
         """
@@ -118,7 +118,7 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         part_schema = T.StructType(schema.fields + [T.StructField("part", T.StringType())])
         df = self.spark.read.schema(part_schema).option("basePath", base).parquet(base)
-        return df.where(F.col("part") < F.lit(before)).select(*schema.fieldNames())
+        return df.where((F.col("part") >= since) & (F.col("part") < before)).select(*schema.fieldNames())
 
     def write(self, name: str, df: DataFrame, schema: T.StructType | None = None,
               version: int | None = None) -> int:
