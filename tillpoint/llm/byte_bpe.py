@@ -22,7 +22,7 @@ from tillpoint.llm.words import broadcast_file, slices, texts
 #: How text is split before merging; no merge crosses a match.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SURE_EDGE = re.compile(r"(?<=[!-~\w])[ \n]")
-LEAF_CHARS = 16_384
+LEAF_CHARS = 1024
 REACH = 64
 
 

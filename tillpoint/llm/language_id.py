@@ -61,7 +61,7 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> Mo
     Of a language with more than ``texts_per_language`` texts, about so many are read. NULL texts
     count as empty. Without any usable row the model knows no language.
     """
-    known = labelled.where("lang is not null")
+    known = labelled.select("doc_id", "text", "lang").where("lang is not null")
     share = known.groupBy("lang").agg((F.lit(texts_per_language) / F.count("*")).alias("share"))
     # One row per language: small whatever the number of texts.
     chosen = known.join(F.broadcast(share), "lang").where(

@@ -102,6 +102,14 @@ def pack(content: Broadcast, end_id: int):
         # Letters and signs that the tokenizer never joins are encoded apart, as far fewer words then differ.
         cut_signs = len(encoder.pre_tokenizer.pre_tokenize_str("a.")) == 2 if encoder.pre_tokenizer else False
         known = known_words(content)
+        word_ids = lambda text: encoder.encode(text, add_special_tokens=False).ids
+        # Whether case and white space leave no trace in the ids, so that words can be encoded one by one.
+        by_words = word_ids("Ab  c\n") == word_ids("ab") + word_ids("c")
+
+        def encode_whole(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+            """As ``encode``, for tokenizers that look at more than single words."""
+            found = encoder.encode_batch_fast([x.decode(errors="replace") for x in part["text"].to_pylist()], add_special_tokens=False)
+            return np.array([i for x in found for i in (*x.ids, end_id)], kind), np.array([len(x.ids) + 1 for x in found])
 
         def encode(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             """The ids of all texts of a slice, and how many each text has."""
@@ -132,7 +140,7 @@ def pack(content: Broadcast, end_id: int):
 
         number, before, doc_ids, sizes, ids = 0, 0, [], [], []
         for part in slices(batches):
-            found, n = encode(part)
+            found, n = encode(part) if by_words else encode_whole(part)
             ids.append(found.tobytes())
             sizes += n.tolist()
             doc_ids += part["doc_id"].to_pylist()
