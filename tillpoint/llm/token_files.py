@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tokenizers
 from pyspark import Broadcast, TaskContext
@@ -114,7 +115,9 @@ def pack(content: Broadcast, end_id: int):
         def encode(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             """The ids of all texts of a slice, and how many each text has."""
             hashes, starts, word = placed_words(part, cut_signs)
-            found, first, at = np.unique(hashes, return_index=True, return_inverse=True)
+            at, found = pd.factorize(hashes)  # by hashing, which is faster than sorting
+            first = np.empty(len(found), np.int64)
+            first[at[::-1]] = np.arange(len(at))[::-1]
             if len(known) > KNOWN_WORDS:
                 known.clear()
             new = [i for i, h in enumerate(found.tolist()) if h not in known]
