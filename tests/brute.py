@@ -141,11 +141,13 @@ def apply_lines(changes, lines: dict, orders: set, product_at):
 
 
 def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: dict, zips: set,
-              after: int = -1, upto: float = float("inf"), logged: set | None = None, had_lines: set | None = None):
+              after: int = -1, upto: float = float("inf"), logged: set | None = None, had_lines: set | None = None,
+              trace: list | None = None):
     """All four change sets in one seq order, each check against the current state.
 
     Only seqs above ``after`` and up to ``upto`` count; ``logged`` holds products with earlier price
-    changes, and every order that gets a line is added to ``had_lines``. Returns (products, customers, orders, lines, history), keyed like the inputs.
+    changes, and every order that gets a line is added to ``had_lines``. ``trace`` gets (kind, seq, ts,
+    product, price or quantity) for each state a product takes and each inserted line. Returns (products, customers, orders, lines, history), keyed like the inputs.
     """
     P, C, O, L = dict(products), dict(customers), dict(orders), dict(lines)
     per_product, per_order, per_customer = {}, {}, {}
@@ -164,19 +166,27 @@ def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: d
                     key=lambda t: t[0]["seq"])
     for c, source in merged:
         b, a, op = c["before"], c["after"], c["op"]
+
+        def note(kind, product, value=None, c=c):
+            if trace is not None:
+                trace.append((kind, c["seq"], c["ts"], product, value))
+
         if source == "product_changes":
             if op == "I":
                 if a["product_id"] not in P:
                     P[a["product_id"]] = a
+                    note("price", a["product_id"], a["price"])
             elif op == "D":
                 k = b["product_id"]
                 if k in P and not per_product.get(k) and k not in logged:
                     del P[k]
+                    note("gone", k)
             elif b["product_id"] == a["product_id"]:
                 k = a["product_id"]
                 if k in P:
                     old = P[k]["price"]
                     P[k] = a
+                    note("price", k, a["price"])
                     if old is not None and a["price"] is not None and old != a["price"]:
                         history.append((c["seq"], k, c["ts"], old, a["price"]))
                         logged.add(k)
@@ -185,6 +195,8 @@ def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: d
                 if k1 in P and k2 not in P and not per_product.get(k1) and k1 not in logged:
                     del P[k1]
                     P[k2] = a
+                    note("gone", k1)
+                    note("price", k2, a["price"])
         elif source == "customer_changes":
             k1 = None if b is None else (b["customer_id"],)
             k2 = None if a is None else (a["customer_id"],)
@@ -249,6 +261,7 @@ def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: d
             if op == "I":
                 if k2 not in L and refs:
                     add(k2)
+                    note("line", k2[1], a["quantity"])
             elif op == "D":
                 if k1 in L:
                     remove(k1)

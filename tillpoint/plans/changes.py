@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillpoint import schemas
 from tillpoint.functions.text import extend_price
 from tillpoint.operators import changes as ch
-from tillpoint.operators import reports, sales, search, summary
+from tillpoint.operators import periods, reports, sales, search, summary
 from tillpoint.operators.replay import Replayed, change_events, replay
 from tillpoint.operators.scan import Scan, as_of, chunk_width, prefix_scan
 from tillpoint.plans.combined import CombinedReplay, Tables, logged_prices, price_changed
@@ -396,6 +396,20 @@ def customer_lifetime_value(spark: SparkSession, root: str, warehouse: str | Non
     return sales.customer_lifetime_value(final.products, final.lines, final.orders, final.customers)
 
 
+def sales_per_price(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """What each product sold in each period in which it held one price, over all changes.
+
+    The periods are stored as ``price_period``; ``operators.periods.in_force`` prices lines from them
+    without older product changes.
+    """
+    state = ChangeState(spark, root, warehouse)
+    replays = state.combined.replays
+    found = periods.price_periods(state.products, replays["product_changes"].events, state.width)
+    version = state.store.write("price_period", found, schemas.PRICE_PERIOD)
+    stored = state.store.read("price_period", schemas.PRICE_PERIOD, version)
+    return periods.sales_per_price(stored, replays["line_changes"].events, state.width)
+
+
 def stored_word_index(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store the word index of the loaded buyer summary, apply all changes, and let the index follow.
 

@@ -170,6 +170,16 @@ PRICE_HISTORY = T.StructType([
     T.StructField("new_price", MONEY),
 ])
 
+# A stretch of changes over which a product holds one price.
+PRICE_PERIOD = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("from_seq", T.LongType()),
+    T.StructField("to_seq", T.LongType()),
+    T.StructField("from_time", T.TimestampType()),
+    T.StructField("to_time", T.TimestampType()),
+    T.StructField("price", MONEY),
+])
+
 REJECTS = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("src_file", T.StringType()),
@@ -187,5 +197,6 @@ STORED_TABLES = {
     "product_summary": PRODUCT_SUMMARY,
     "buyer_count": BUYER_COUNT,
     "price_history": PRICE_HISTORY,
+    "price_period": PRICE_PERIOD,
     "rejects": REJECTS,
 }
