@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import brute
 from helpers import duck, rows_of
 from tillpoint import schemas
-from tillpoint.operators import reports
+from tillpoint.operators import reports, search
 from tillpoint.plans import admission, upkeep
 from tillpoint.plans.state import LoadedState
 from tillpoint.sources.kept import KeptTables
@@ -87,6 +87,16 @@ def test_runs_equal_one_change_at_a_time(spark, sf0001, start):
     afresh = reports.product_customers(*(tables.read(t) for t in ("product", "order_line", "orders", "customer")))
     assert rows_of(tables.read("product_summary").collect()) == rows_of(afresh.collect())
 
+    index = search.buyer_token_index(afresh)
+    assert rows_of(tables.read("word_index").collect()) == rows_of(index.collect())
+    name = next(r for r in customers.values() if r["first_name"] and r["last_name"])
+    words = [name["first_name"].upper(), name["last_name"]]
+    terms = search.search_terms(spark.createDataFrame([(w,) for w in words], "word string"))
+    kept = upkeep.Upkeep(spark, place)
+    assert rows_of(kept.find_buyers(words).collect()) == rows_of(search.search_any(index, terms).collect())
+    assert rows_of(kept.find_buyers(words, every=True).collect()) == rows_of(search.search_all(index, terms).collect())
+    assert kept.find_buyers([]).count() == 0
+
 
 def test_only_changed_buckets_are_written(spark):
     """A run that is cut off leaves the tables as they were."""

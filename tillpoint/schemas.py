@@ -162,6 +162,13 @@ BUYER_COUNT = T.StructType([
     T.StructField("lines", T.LongType()),
 ])
 
+# How often a word occurs in a product's buyer list.
+WORD_INDEX = T.StructType([
+    T.StructField("token", T.StringType()),
+    T.StructField("product_id", T.LongType()),
+    T.StructField("occurrences", T.LongType()),
+])
+
 PRICE_HISTORY = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("product_id", T.LongType()),
@@ -196,6 +203,7 @@ STORED_TABLES = {
     "order_line": ORDER_LINE,
     "product_summary": PRODUCT_SUMMARY,
     "buyer_count": BUYER_COUNT,
+    "word_index": WORD_INDEX,
     "price_history": PRICE_HISTORY,
     "price_period": PRICE_PERIOD,
     "rejects": REJECTS,
