@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
-
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from helpers import rows_of

@@ -10,7 +10,6 @@ summary was current before the batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillpoint.operators.reports import buyer_lists, buyer_names
 
