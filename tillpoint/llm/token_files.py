@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -88,10 +89,32 @@ def tokenizer(content: bytes) -> tokenizers.Tokenizer:
     return found
 
 
+class KnownWords:
+    """The ids of encoded words, one word after another; word 0 is the end of a document."""
+
+    def __init__(self, end_id: int, kind: str):
+        self.numbers: dict[int, int] = {}  # by word hash
+        self.starts, self.sizes, self.ids = np.array([0]), np.array([1]), np.array([end_id], kind)
+
+    def add(self, hashes: list[int], ids: list[list[int]]) -> None:
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.numbers.update(zip(hashes, range(len(self.starts), len(self.starts) + len(ids)), strict=True))
+        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.sizes = np.append(self.sizes, sizes)
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(ids), self.ids.dtype, sizes.sum()))
+
+    def spell(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a sequence of word numbers, and how many each word has."""
+        n = self.sizes[words]
+        place = np.repeat(self.starts[words] - (np.cumsum(n) - n), n)
+        place += np.arange(len(place))
+        return self.ids[place], n
+
+
 @lru_cache(maxsize=1)
-def known_words(content: Broadcast) -> dict[int, bytes]:
-    """Ids by word hash, shared by the tasks of one write that run in the same Python process."""
-    return {}
+def known_words(content: Broadcast, end_id: int, kind: str) -> list[KnownWords]:
+    """The known words, shared by the tasks of one write that run in the same Python process."""
+    return [KnownWords(end_id, kind)]
 
 
 def pack(content: Broadcast, end_id: int):
@@ -102,7 +125,7 @@ def pack(content: Broadcast, end_id: int):
         kind = "<u2" if max(encoder.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         # Letters and signs that the tokenizer never joins are encoded apart, as far fewer words then differ.
         cut_signs = len(encoder.pre_tokenizer.pre_tokenize_str("a.")) == 2 if encoder.pre_tokenizer else False
-        known = known_words(content)
+        shared = known_words(content, end_id, kind)
         word_ids = lambda text: encoder.encode(text, add_special_tokens=False).ids
         # Whether case and white space leave no trace in the ids, so that words can be encoded one by one.
         by_words = word_ids("Ab  c\n") == word_ids("ab") + word_ids("c")
@@ -114,24 +137,20 @@ def pack(content: Broadcast, end_id: int):
 
         def encode(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
             """The ids of all texts of a slice, and how many each text has."""
-            hashes, starts, word = placed_words(part, cut_signs)
+            hashes, starts, words_at = placed_words(part, cut_signs)
             at, found = pd.factorize(hashes)  # by hashing, which is faster than sorting
             first = np.empty(len(found), np.int64)
             first[at[::-1]] = np.arange(len(at))[::-1]
-            if len(known) > KNOWN_WORDS:
-                known.clear()
-            new = [i for i, h in enumerate(found.tolist()) if h not in known]
+            if len(shared[0].numbers) > KNOWN_WORDS:
+                shared[0] = KnownWords(end_id, kind)
+            known, keys = shared[0], found.tolist()
+            new = [i for i, h in enumerate(keys) if h not in known.numbers]
             # Words between white space are encoded alike in any text.
-            for i, x in zip(new, encoder.encode_batch_fast(
-                    [word(first[i]).decode(errors="replace") for i in new], add_special_tokens=False), strict=True):
-                known[int(found[i])] = np.array(x.ids, kind).tobytes()
-            pieces = [known[h] for h in found.tolist()] + [np.array([end_id], kind).tobytes()]
-            sizes = np.array([len(x) for x in pieces]) // np.dtype(kind).itemsize
-            at = np.insert(at, starts[1:], len(found))
-            n = sizes[at]
-            place = np.repeat((np.cumsum(sizes) - sizes)[at] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-            return (np.frombuffer(b"".join(pieces), kind)[place],
-                    np.add.reduceat(n, starts[:-1] + np.arange(len(part))))
+            known.add([keys[i] for i in new], [x.ids for x in encoder.encode_batch_fast(
+                [w.decode(errors="replace") for w in words_at(first[new])], add_special_tokens=False)])
+            numbers = np.fromiter(map(known.numbers.__getitem__, keys), np.int64, len(keys))
+            ids, n = known.spell(np.insert(numbers[at], starts[1:], 0))
+            return ids, np.add.reduceat(n, starts[:-1] + np.arange(len(part)))
 
         def block() -> pa.RecordBatch:
             offsets = Offsets.pack(np.cumsum([0, *sizes]))

@@ -53,8 +53,8 @@ def hashed_words(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def placed_words(part: pa.RecordBatch, cut_signs: bool = False
-                 ) -> tuple[np.ndarray, np.ndarray, Callable[[int], bytes]]:
-    """As ``hashed_words``, with a function that gives the word at a place.
+                 ) -> tuple[np.ndarray, np.ndarray, Callable[[np.ndarray], list[bytes]]]:
+    """As ``hashed_words``, with a function that gives the words at some places.
 
     With ``cut_signs``, a new word also begins where an ASCII sign such as a comma follows an ASCII letter.
 
@@ -64,10 +64,10 @@ def placed_words(part: pa.RecordBatch, cut_signs: bool = False
     column = part["text"].cast(pa.large_binary())
     edges = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     if edges[0] == edges[-1]:
-        return np.zeros(0, np.uint64), np.zeros(len(edges), np.int64), lambda i: b""
+        return np.zeros(0, np.uint64), np.zeros(len(edges), np.int64), lambda places: []
     data = np.frombuffer(column.buffers()[2], np.uint8)[edges[0]:edges[-1]]
     edges = edges - edges[0]
-    visible = BYTE_NUMBERS[:, 1].astype(bool)[data]
+    visible = VISIBLE[data]
     begins = visible.copy()
     begins[1:] &= ~visible[:-1]
     if cut_signs:
@@ -81,13 +81,20 @@ def placed_words(part: pa.RecordBatch, cut_signs: bool = False
         last = max(first + 1, int(np.searchsorted(starts, starts[first] + PIECE_BYTES)))
         end = starts[last] if last < len(starts) else len(data)
         own = starts[first:last] - starts[first]
-        place = np.arange(end - starts[first]) - np.repeat(own, np.diff(own, append=end - starts[first]))
-        numbers = BYTE_NUMBERS[:, 0][data[starts[first]:end]] * POWERS[place % len(POWERS)]
+        sizes = np.diff(own, append=end - starts[first])
+        place = np.arange(end - starts[first]) - np.repeat(own, sizes)
+        if sizes.max() > len(POWERS):
+            place %= len(POWERS)
+        numbers = BYTE_NUMBERS.take(data[starts[first]:end])
+        numbers *= POWERS.take(place)
         hashes[first:last] = np.add.reduceat(numbers, own)
         first = last
-    ends = np.append(starts[1:], len(data))
-    return (scramble(hashes), np.searchsorted(starts, edges),
-            lambda i: data[starts[i]:ends[i]].tobytes().lower().rstrip())
+
+    def words_at(places: np.ndarray) -> list[bytes]:
+        lower = data.tobytes().lower()
+        ends = np.append(starts[1:], len(data))
+        return [lower[a:b].rstrip() for a, b in zip(starts[places].tolist(), ends[places].tolist(), strict=True)]
+    return scramble(hashes), np.searchsorted(starts, edges), words_at
 
 
 def letter_words(text: bytes) -> list[bytes]:
@@ -102,15 +109,12 @@ def scramble(x: np.ndarray) -> np.ndarray:
 
 
 def byte_numbers() -> np.ndarray:
-    """For each byte a 64-bit number, equal for A-Z and a-z, and whether it is visible.
-
-    White space has the number 0.
-    """
+    """For each byte a 64-bit number, equal for A-Z and a-z, and 0 for white space."""
     lower = np.frombuffer(bytes(range(256)).lower(), np.uint8).astype(np.uint64)
-    visible = np.array([not bytes([b]).isspace() for b in range(256)], np.uint64)
-    return np.stack([scramble(scramble(lower + np.uint64(1)) + np.uint64(1)) * visible, visible], axis=1)
+    return scramble(scramble(lower + np.uint64(1)) + np.uint64(1)) * VISIBLE
 
 
+VISIBLE = np.array([not bytes([b]).isspace() for b in range(256)])
 BYTE_NUMBERS = byte_numbers()
 LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 SIGNS = np.array([chr(b) in string.punctuation for b in range(256)])
