@@ -10,8 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+import brute
 from helpers import rows_of
+from tillpoint import schemas
+from tillpoint.operators import reports
 from tillpoint.plans import changes as jobs
+from tillpoint.plans.state import LoadedState
+from tillpoint.sources.kept import KeptTables
 from tillpoint.streaming import feed
 
 SOURCES = feed.SOURCES
@@ -58,6 +63,31 @@ def test_change_feed_in_parts_with_restarts_and_replays(spark, sf0001):
     assert rows_of(again.collect()) == want
 
 
+def test_change_feed_equals_one_change_at_a_time(spark, sf0001):
+    """A batch that runs again after a stop changes nothing."""
+    state = LoadedState(spark, sf0001)
+    start = ({r.product_id: r.asDict() for r in state.products.collect()},
+             {(r.customer_id,): r.asDict() for r in state.customers.collect()},
+             {(r.order_id,): r.asDict() for r in state.orders.collect()},
+             {(r.order_id, r.product_id): r.asDict() for r in state.priced_lines.collect()})
+    products, customers, _, lines, history = brute.apply_all(
+        sf0001, *start, {r.zip for r in state.zips.collect()}, -1, 2**62, set(), {k[0] for k in start[3]})
+    place = tempfile.mkdtemp(prefix="feed-test-")
+    feed.stream_change_feed(spark, sf0001, place)
+    runs = KeptTables(spark, place).run
+    for name in ("0", ".0.crc"):
+        (Path(place) / "_stream_checkpoint" / "commits" / name).unlink(missing_ok=True)
+    summary = feed.stream_change_feed(spark, sf0001, place)
+    tables = KeptTables(spark, place)
+    assert tables.run == runs
+    for name, rows in (("product", products), ("customer", customers), ("order_line", lines)):
+        columns = schemas.STORED_TABLES[name].fieldNames()
+        assert rows_of(tables.read(name).collect()) == rows_of(tuple(r[c] for c in columns) for r in rows.values()), name
+    assert rows_of(tables.read_appended("price_history", schemas.PRICE_HISTORY).collect()) == rows_of(history)
+    afresh = reports.product_customers(*(tables.read(t) for t in ("product", "order_line", "orders", "customer")))
+    assert rows_of(summary.collect()) == rows_of(afresh.collect())
+
+
 def test_price_history_exactly_once_after_rerun_batch(spark, sf0001):
     work = Path(tempfile.mkdtemp(prefix="history-test-"))
     paths, cuts, tables = _split_feeds(sf0001, work / "in")

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillpoint import schemas
 from tillpoint.operators.scan import Scan, prefix_scan
 
 OPS = ["I", "U", "D"]
@@ -53,6 +54,14 @@ def valid_changes(changes: DataFrame, keys: list[str]) -> DataFrame:
     return changes.where(is_valid(keys)).dropDuplicates(["seq"])
 
 
+def malformed(changes: dict[str, DataFrame]) -> DataFrame:
+    """The rows of several change sets that can't be applied, with their images as JSON."""
+    return reduce(DataFrame.unionByName, [
+        df.where(~is_valid(schemas.CHANGE_KEYS[s])).select(
+            F.lit(s).alias("source"), "seq", "ts", "op", F.to_json("before").alias("before"), F.to_json("after").alias("after"))
+        for s, df in changes.items()])
+
+
 def late_changes(stamped: DataFrame, width: Column) -> DataFrame:
     """Rows whose ts is earlier than the largest ts of any row with a smaller seq.
 
