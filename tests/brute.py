@@ -142,12 +142,13 @@ def apply_lines(changes, lines: dict, orders: set, product_at):
 
 def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: dict, zips: set,
               after: int = -1, upto: float = float("inf"), logged: set | None = None, had_lines: set | None = None,
-              trace: list | None = None):
+              trace: list | None = None, sales: dict | None = None):
     """All four change sets in one seq order, each check against the current state.
 
     Only seqs above ``after`` and up to ``upto`` count; ``logged`` holds products with earlier price
     changes, and every order that gets a line is added to ``had_lines``. ``trace`` gets (kind, seq, ts,
-    product, price or quantity) for each state a product takes and each inserted line. Returns (products, customers, orders, lines, history), keyed like the inputs.
+    product, price or quantity) for each state a product takes and each inserted line, ``sales`` the (ts, seq)
+    of the last change that set each line. Returns (products, customers, orders, lines, history), keyed like the inputs.
     """
     P, C, O, L = dict(products), dict(customers), dict(orders), dict(lines)
     per_product, per_order, per_customer = {}, {}, {}
@@ -246,8 +247,13 @@ def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: d
                        "unit_price": price, "total_price": total}
             refs = a is not None and (a["order_id"],) in O and a["product_id"] in P
 
-            def add(k):
+            def put(k, c=c):
                 L[k] = row
+                if sales is not None:
+                    sales[k] = c["ts"], c["seq"]
+
+            def add(k):
+                put(k)
                 if had_lines is not None:
                     had_lines.add(k[0])
                 bump(per_order, k[0], 1)
@@ -267,7 +273,7 @@ def apply_all(root: str, products: dict, customers: dict, orders: dict, lines: d
                     remove(k1)
             elif k1 == k2:
                 if k1 in L and refs:
-                    L[k1] = row
+                    put(k1)
             elif k1 in L and k2 not in L and refs:
                 remove(k1)
                 add(k2)

@@ -17,7 +17,7 @@ from tillpoint.operators import reports
 from tillpoint.plans import changes as jobs
 from tillpoint.plans.state import LoadedState
 from tillpoint.sources.kept import KeptTables
-from tillpoint.streaming import feed
+from tillpoint.streaming import feed, live
 
 SOURCES = feed.SOURCES
 
@@ -95,38 +95,75 @@ def test_price_history_exactly_once_after_rerun_batch(spark, sf0001):
     for i, (lo, hi) in enumerate([(None, cuts[0]), (cuts[0], cuts[1]), (cuts[1], None)]):
         _write_part(tables, work / "in", ["product_changes"], lo, hi, f"part-{i}")
     warehouse, checkpoint = str(work / "wh"), str(work / "ck")
-    feed.stream_price_history(spark, sf0001, warehouse, paths, checkpoint, max_files_per_trigger=1)
+    live.stream_price_history(spark, sf0001, warehouse, paths, checkpoint, max_files_per_trigger=1)
     # Forget that the last batch finished, as after a stop in its middle: it runs again.
     commit_dir = Path(checkpoint) / "commits"
     commits = sorted((p for p in commit_dir.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
     commits[-1].unlink()
     (commit_dir / f".{commits[-1].name}.crc").unlink(missing_ok=True)
-    got = feed.stream_price_history(spark, sf0001, warehouse, paths, checkpoint, max_files_per_trigger=1)
+    got = live.stream_price_history(spark, sf0001, warehouse, paths, checkpoint, max_files_per_trigger=1)
     assert len(commits) == 3
     assert rows_of(got.collect()) == rows_of(jobs.price_history_log(spark, sf0001).collect())
 
 
+def _hours(root: str, state: LoadedState) -> list[tuple]:
+    """Hourly sales by applying one line change after the other."""
+    products = {r.product_id: r.asDict() for r in state.products.collect()}
+    lines = {(r.order_id, r.product_id): r.asDict() for r in state.priced_lines.collect()}
+    timeline = brute.apply_products(brute.valid_changes(root, "product_changes"), products, {k[1] for k in lines})[3]
+    _, applied = brute.apply_lines(brute.valid_changes(root, "line_changes"), lines,
+                                   {r.order_id for r in state.orders.collect()}, brute.product_state_at(timeline, products))
+    hours = {}
+    for c in applied:
+        gone = lines.pop((c["before"]["order_id"], c["before"]["product_id"])) if c["before"] else {}
+        come = c["after"] or {}
+        if come:
+            lines[come["order_id"], come["product_id"]] = come
+        hour = hours.setdefault(c["ts"].replace(minute=0, second=0, microsecond=0), [0, 0, 0])
+        hour[0] += 1
+        for i, field in enumerate(("quantity", "total_price"), 1):
+            hour[i] += (come.get(field) or 0) - (gone.get(field) or 0)
+    return [(hour, *sums) for hour, sums in hours.items()]
+
+
 def test_files_in_any_order(spark, sf0001):
-    """The middle third comes last, in a run of its own."""
+    """The middle third comes last, in a run of its own; one that brings nothing new writes nothing."""
     work = Path(tempfile.mkdtemp(prefix="order-test-"))
-    paths, cuts, tables = _split_feeds(sf0001, work / "in")
-    feeds = ["product_changes", "line_changes"]
-    for jobs_paths, stream, batch in (
-            (feeds[:1], feed.stream_price_history, jobs.price_history_log),
-            (feeds, feed.stream_order_totals, jobs.order_totals_after_line_changes)):
-        folder = work / stream.__name__
-        for s in jobs_paths:
-            (folder / s).mkdir(parents=True)
-        where = {s: (str(folder / s), "*.parquet") for s in jobs_paths}
-        for parts in ([(None, cuts[0], "a"), (cuts[1], None, "c")], [(cuts[0], cuts[1], "b")]):
-            for lo, hi, name in parts:
-                _write_part(tables, folder, jobs_paths, lo, hi, name)
-            got = stream(spark, sf0001, str(work / f"{stream.__name__}-wh"), where)
-        assert rows_of(got.collect()) == rows_of(batch(spark, sf0001).collect())
+    _, cuts, tables = _split_feeds(sf0001, work / "in")
+    feeds, place = ["product_changes", "line_changes"], str(work / "live")
+    where = {s: (str(work / "in" / s), "*.parquet") for s in feeds}
+    for parts in ([(None, cuts[0], "a"), (cuts[1], None, "c")], [(cuts[0], cuts[1], "b")]):
+        for lo, hi, name in parts:
+            _write_part(tables, work / "in", feeds, lo, hi, name)
+        got = live.stream_order_totals(spark, sf0001, place, where)
+    assert rows_of(got.collect()) == rows_of(jobs.order_totals_after_line_changes(spark, sf0001).collect())
+    kept = KeptTables(spark, place)
+    assert rows_of(kept.read("price_change").collect()) == rows_of(jobs.price_history_log(spark, sf0001).collect())
+    _write_part(tables, work / "in", feeds, None, cuts[0], "replayed")
+    hours = live.stream_hourly_sales(spark, sf0001, place, where)
+    assert KeptTables(spark, place).run == kept.run
+    assert rows_of(hours.collect()) == rows_of(_hours(sf0001, LoadedState(spark, sf0001)))
+
+
+def test_a_late_change_writes_only_its_buckets(spark, sf0001):
+    """One line change of one order leaves the files of all other orders as they are."""
+    work = Path(tempfile.mkdtemp(prefix="bucket-test-"))
+    _, cuts, tables = _split_feeds(sf0001, work / "in")
+    changes = brute.valid_changes(sf0001, "line_changes")
+    moved = {c[image]["order_id"] for c in changes if c["op"] == "U" for image in ("before", "after")}
+    late = next(c["seq"] for c in changes if c["op"] == "I" and c["after"]["order_id"] not in moved)
+    place, where = str(work / "live"), {"line_changes": (str(work / "in" / "line_changes"), "*.parquet")}
+    all_lines = tables["line_changes"]
+    for name, keep in (("rest", pc.not_equal), ("late", pc.equal)):
+        tables["line_changes"] = all_lines.filter(keep(all_lines.column("seq"), late))
+        _write_part(tables, work / "in", ["line_changes"], None, None, name)
+        live.stream_order_totals(spark, sf0001, place, where)
+    kept = KeptTables(spark, place)
+    assert [kept.written["orders"].count(run) for run in (kept.run - 1, kept.run - 2)] == [1, kept.buckets - 1]
 
 
 def test_order_totals_stream(spark, sf0001):
-    got = feed.stream_order_totals(spark, sf0001)
+    got = live.stream_order_totals(spark, sf0001)
     assert rows_of(got.collect()) == rows_of(jobs.order_totals_after_line_changes(spark, sf0001).collect())
 
 
@@ -145,7 +182,7 @@ def test_feeds_split_unevenly_and_stored_as_folders(spark, sf0001):
     for name, at in (("part-1", 1), ("part-0", 2)):
         os.utime(work / "in" / "line_changes" / f"{name}.parquet", (at, at))
     paths = {s: (str(work / "in" / s), "*.parquet") for s in ("product_changes", "line_changes")}
-    got = feed.stream_order_totals(spark, sf0001, str(work / "wh"), paths, max_files_per_trigger=1)
+    got = live.stream_order_totals(spark, sf0001, str(work / "wh"), paths, max_files_per_trigger=1)
     want = rows_of(jobs.order_totals_after_line_changes(spark, sf0001).collect())
     assert rows_of(got.collect()) == want
 
@@ -156,4 +193,4 @@ def test_feeds_split_unevenly_and_stored_as_folders(spark, sf0001):
             (folders / name.name).symlink_to(name)
     for s in paths:
         spark.read.parquet(f"{sf0001}/{s}.parquet").repartition(2).write.parquet(str(folders / f"{s}.parquet"))
-    assert rows_of(feed.stream_order_totals(spark, str(folders)).collect()) == want
+    assert rows_of(live.stream_order_totals(spark, str(folders)).collect()) == want

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.operators.scan import Scan, as_of, prefix_scan
+from tillpoint.operators.scan import Scan, as_of, chunk_width, prefix_scan
 
 #: Comes after every negated seq.
 AT_LOAD = 1 << 60
@@ -49,3 +49,26 @@ def sales_per_price(periods: DataFrame, line_events: DataFrame, width: Column) -
     joined = periods.join(sold, (F.col("product_id") == F.col("sold_product"))
                           & F.col("from_seq").eqNullSafe(F.col("sold_from")), "left")
     return joined.select(*periods.columns, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("lines", "units")))
+
+
+def late_price_corrections(products: DataFrame, product_events: DataFrame, line_events: DataFrame, lines: DataFrame,
+                           orders: DataFrame, chunks: int) -> DataFrame:
+    """Lines whose price would have been another if all changes had arrived in the order they were made.
+
+    ``products`` is the catalogue before the changes, ``lines`` and ``orders`` are as the changes left them.
+    A line's sale is the last change that set it; lines that none set are left out.
+    """
+    moment = F.struct(F.unix_micros("ts").alias("us"), "seq").alias("moment")
+    sets = F.col("applied") & F.col("role").isin("ins", "upd", "in")
+    price = F.struct(F.col("value.price").cast("decimal(12,2)").alias("price")).alias("state")
+    prices = product_events.where(sets).select("product_id", moment, price)
+    sales = (line_events.where(sets).select("order_id", "product_id", "seq", moment)
+             .groupBy("order_id", "product_id").agg(F.max_by("moment", "seq").alias("moment")))
+    loaded = products.select("product_id", F.struct(F.col("price").cast("decimal(12,2)").alias("price")).alias("state"))
+    width = chunk_width(prices.select("moment").unionByName(sales.select("moment")), "moment.us", chunks)
+    due = as_of(sales, prices, loaded, ["product_id"], "moment", width, position="moment.us")
+    charged = lines.select("order_id", "product_id", "quantity", F.col("unit_price").alias("charged"))
+    return (due.select("order_id", "product_id", F.col("state.price").alias("due")).join(charged, ["order_id", "product_id"])
+            .where("charged <> due").join(orders.select("order_id", "customer_id"), "order_id", "left")
+            .select("order_id", "product_id", "customer_id", "charged", "due",
+                    ((F.col("charged") - F.col("due")) * F.col("quantity")).cast("decimal(18,2)").alias("refund")))

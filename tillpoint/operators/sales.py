@@ -23,6 +23,22 @@ def bought_together(lines: DataFrame, k: int) -> DataFrame:
             .select("product_id", "rank", "companion_id", "orders"))
 
 
+def recommend_apps(companions: DataFrame, lines: DataFrame, orders: DataFrame, products: DataFrame, n: int) -> DataFrame:
+    """Per customer, the ``n`` products that most shared orders link to what they have, ties by smaller id.
+
+    ``companions`` comes from :func:`bought_together`. What a customer has is never offered.
+    """
+    has = (lines.select("order_id", "product_id").join(orders.where("customer_id is not null").select("order_id", "customer_id"),
+                                                       "order_id").select("customer_id", "product_id").distinct())
+    scored = (has.join(companions.select("product_id", "companion_id", "orders"), "product_id")
+              .groupBy("customer_id", F.col("companion_id").alias("product_id")).agg(F.sum("orders").alias("score")))
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return (scored.join(has, ["customer_id", "product_id"], "left_anti")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+            .join(products.select("product_id", "app"), "product_id", "left")
+            .select("customer_id", "rank", "product_id", "app", "score"))
+
+
 def sales_by_region(orders: DataFrame, customers: DataFrame, zips: DataFrame) -> DataFrame:
     """Orders, buyers and revenue per zip code, city, state and in all; no orders give no rows.
 

@@ -66,19 +66,20 @@ def _combine(kind: str, inner: Column, carried: Column) -> Column:
 
 
 def prefix_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
-                width: Column, inclusive: bool = False) -> DataFrame:
+                width: Column, inclusive: bool = False, position: str | None = None) -> DataFrame:
     """Add one column per scan: its running value over earlier rows of the key.
 
     With ``inclusive`` the row itself counts. ``order`` must be unique within
     a key. "last" yields the last non-NULL value, "max" the maximum and
-    "sum" the sum (0 when there is nothing before).
+    "sum" the sum (0 when there is nothing before). An ``order`` that is a
+    struct needs its leading number as ``position``, which is cut into chunks.
     """
     for s in scans:
         if s.kind not in KINDS:
             raise ValueError(f"unknown scan kind {s.kind}")
     chunk = "_scan_chunk"
     vals = {f"_scan_v{i}": s for i, s in enumerate(scans)}
-    d = df.withColumn(chunk, F.floor(F.col(order) / width).cast("bigint"))
+    d = df.withColumn(chunk, F.floor(F.col(position or order) / width).cast("bigint"))
     d = d.withColumns({name: s.value for name, s in vals.items()})
     end = 0 if inclusive else -1
     w = (Window.partitionBy(*keys, chunk).orderBy(order)
@@ -101,7 +102,7 @@ def prefix_scan(df: DataFrame, keys: list[str], order: str, scans: list[Scan],
 
 
 def as_of(queries: DataFrame, timeline: DataFrame, initial: DataFrame, keys: list[str],
-          order: str, width: Column, state: str = "state") -> DataFrame:
+          order: str, width: Column, state: str = "state", position: str | None = None) -> DataFrame:
     """For each query row, the ``state`` of its key as of just before its ``order``.
 
     ``timeline`` holds (<keys>, order, state) rows, each the state a key takes
@@ -118,7 +119,7 @@ def as_of(queries: DataFrame, timeline: DataFrame, initial: DataFrame, keys: lis
             t = t.withColumn(c, F.lit(None).cast(q.schema[c].dataType))
     q = q.withColumn("_asof_state", F.lit(None).cast(timeline.schema[state].dataType))
     both = q.unionByName(t.select(*q.columns))
-    scanned = prefix_scan(both, keys, order, [Scan("_asof_prev", F.col("_asof_state"))], width)
+    scanned = prefix_scan(both, keys, order, [Scan("_asof_prev", F.col("_asof_state"))], width, position=position)
     # Only the queried keys' starting states: the (possibly huge) initial
     # table is filtered by a semi-join before it meets the queries.
     init = (initial.join(queries.select(*keys).distinct(), keys, "left_semi")

@@ -34,6 +34,9 @@ def _flag(df: DataFrame, key: str, name: str) -> DataFrame:
 class ChangeState(LoadedState):
     """The loaded state plus its change sets and their replays."""
 
+    #: Whether line events carry the line as it was before.
+    line_values = False
+
     def __init__(self, spark: SparkSession, root: str, warehouse: str | None = None,
                  chunks: int | None = None):
         super().__init__(spark, root, warehouse)
@@ -161,7 +164,8 @@ class ChangeState(LoadedState):
         removals = removals.withColumn("value", F.lit(None).cast(additions.schema["value"].dataType))
         initial = self.priced_lines.select("order_id", "product_id", F.struct(
             *schemas.ORDER_LINE.fieldNames()).alias("row"))
-        return replay(removals.unionByName(additions), initial, ["order_id", "product_id"], self.width)
+        return replay(removals.unionByName(additions), initial, ["order_id", "product_id"], self.width,
+                      with_values=self.line_values)
 
     @property
     def final_lines(self) -> DataFrame:
@@ -410,6 +414,15 @@ def sales_per_price(spark: SparkSession, root: str, warehouse: str | None = None
     return periods.sales_per_price(stored, replays["line_changes"].events, state.width)
 
 
+def late_price_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Lines charged a wrong price because a change arrived late, and the refund due for each."""
+    state = ChangeState(spark, root)
+    combined = state.combined
+    return periods.late_price_corrections(
+        state.products, combined.replays["product_changes"].events, combined.replays["line_changes"].events,
+        combined.final.lines, combined.final.orders, state.chunks)
+
+
 def stored_word_index(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     """Store the word index of the loaded buyer summary, apply all changes, and let the index follow.
 

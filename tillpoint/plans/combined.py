@@ -98,17 +98,9 @@ def _timeline(rep: Replayed, key: str, state: Column) -> DataFrame:
 class CombinedReplay:
     """Replay the valid changes of all four tables over ``start``."""
 
-    def __init__(self, start: Tables, valid: dict[str, DataFrame], width: Column,
-                 fixed_references: Tables | None = None):
-        """With ``fixed_references``, each table's changes are checked the way
-        the single-table jobs check them: deletes are restricted, and parents
-        looked up, in that fixed state instead of the running one; only a
-        line's product is looked up in the running product state.
-        """
+    def __init__(self, start: Tables, valid: dict[str, DataFrame], width: Column):
         self.start = start
         self.width = width
-        self.refs = fixed_references or start
-        self.coupled = fixed_references is None
         spark = start.products.sparkSession
         checkpoint_dir(spark)
         self.events = {
@@ -171,13 +163,9 @@ class CombinedReplay:
         removes = removes.withColumn("value", F.lit(None).cast(adds.schema["value"].dataType))
         return adds.unionByName(removes)
 
-    def _live(self, df: DataFrame) -> DataFrame:
-        """``df`` when checks read the running state, else no rows."""
-        return df if self.coupled else df.limit(0)
-
     def _line_deltas(self, reps: dict[str, Replayed]) -> DataFrame:
         role = F.col("role")
-        l_ev = self._live(reps["line_changes"].events)
+        l_ev = reps["line_changes"].events
         return l_ev.where(F.col("applied") & role.isin("ins", "in", "del", "out")).select(
             "seq", "order_id", "product_id",
             F.when(role.isin("ins", "in"), F.lit(1)).otherwise(F.lit(-1)).cast("bigint").alias("d"))
@@ -186,7 +174,7 @@ class CombinedReplay:
         """Product deletes and key moves need no line and no earlier history."""
         role = F.col("role")
         p_rm = self.events["product_changes"].where(role.isin(*REMOVES)).select("seq", "role", "product_id")
-        p_n = counts_as_of(p_rm, self._line_deltas(reps), self._counts0(self.refs.lines, "product_id", p_rm),
+        p_n = counts_as_of(p_rm, self._line_deltas(reps), self._counts0(self.start.lines, "product_id", p_rm),
                            "product_id", self.width)
         p_ok = p_rm.join(p_n, ["seq", "product_id"], "left").withColumn("ok", F.col("n") == 0)
         if self.start.history_products is not None:
@@ -197,7 +185,7 @@ class CombinedReplay:
     def _customer_flags(self, reps: dict[str, Replayed]) -> DataFrame:
         """Customer deletes and key moves need no order; inserts and updates a known zip."""
         role = F.col("role")
-        o_app = self._live(reps["order_changes"].events).where(F.col("applied"))
+        o_app = reps["order_changes"].events.where(F.col("applied"))
         old_c = F.col("value_before.customer_id")
         new_c = F.col("value.customer_id")
         order_deltas = reduce(DataFrame.unionByName, [
@@ -207,7 +195,7 @@ class CombinedReplay:
                                                                 F.lit(-1).cast("bigint").alias("d")),
         ]).where(F.col("customer_id").isNotNull())
         c_rm = self.events["customer_changes"].where(role.isin(*REMOVES)).select("seq", "role", "customer_id")
-        c_n = counts_as_of(c_rm, order_deltas, self._counts0(self.refs.orders, "customer_id", c_rm),
+        c_n = counts_as_of(c_rm, order_deltas, self._counts0(self.start.orders, "customer_id", c_rm),
                            "customer_id", self.width)
         c_add = self.events["customer_changes"].where(role.isin(*ADDS) & F.col("value.zip").isNotNull())
         zips = self.start.zips.select(F.col("zip").alias("_zip"))
@@ -221,14 +209,14 @@ class CombinedReplay:
         w = self.width
         o_ev = self.events["order_changes"]
         new_c = F.col("value.customer_id")
-        cust_tl = self._live(_timeline(reps["customer_changes"], "customer_id", F.col("exists_after")))
-        cust0 = self.refs.customers.select("customer_id", F.lit(True).alias("state"))
+        cust_tl = _timeline(reps["customer_changes"], "customer_id", F.col("exists_after"))
+        cust0 = self.start.customers.select("customer_id", F.lit(True).alias("state"))
         o_add = (o_ev.where(role.isin(*ADDS) & new_c.isNotNull())
                  .select("seq", "role", new_c.alias("customer_id")))
         o_add_ok = (as_of(o_add, cust_tl, cust0, ["customer_id"], "seq", w)
                     .select("seq", "role", F.coalesce("state", F.lit(False)).alias("ok")))
         o_rm = o_ev.where(role.isin(*REMOVES)).select("seq", "role", "order_id")
-        o_n = counts_as_of(o_rm, self._line_deltas(reps), self._counts0(self.refs.lines, "order_id", o_rm),
+        o_n = counts_as_of(o_rm, self._line_deltas(reps), self._counts0(self.start.lines, "order_id", o_rm),
                            "order_id", w)
         o_rm_ok = o_rm.join(o_n, ["seq", "order_id"], "left").select("seq", "role", (F.col("n") == 0).alias("ok"))
         return o_add_ok.unionByName(o_rm_ok)
@@ -237,8 +225,8 @@ class CombinedReplay:
         """Line inserts, updates and move targets need their order and product."""
         role = F.col("role")
         w = self.width
-        ord_tl = self._live(_timeline(reps["order_changes"], "order_id", F.col("exists_after")))
-        ord0 = self.refs.orders.select("order_id", F.lit(True).alias("state"))
+        ord_tl = _timeline(reps["order_changes"], "order_id", F.col("exists_after"))
+        ord0 = self.start.orders.select("order_id", F.lit(True).alias("state"))
         prod_tl = _timeline(reps["product_changes"], "product_id", F.col("exists_after"))
         prod0 = self.start.products.select("product_id", F.lit(True).alias("state"))
         l_add = self.events["line_changes"].where(role.isin(*ADDS)).select("seq", "role", "order_id", "product_id")
@@ -276,14 +264,10 @@ class CombinedReplay:
         replayed.
         """
         order = ["product_changes", "customer_changes", "order_changes", "line_changes"]
-        if self.coupled:
-            reads = {"product_changes": {"line_changes"},
-                     "customer_changes": {"order_changes"},
-                     "order_changes": {"customer_changes", "line_changes"},
-                     "line_changes": {"order_changes", "product_changes"}}
-        else:
-            reads = {"product_changes": set(), "customer_changes": set(), "order_changes": set(),
-                     "line_changes": {"product_changes"}}
+        reads = {"product_changes": {"line_changes"},
+                 "customer_changes": {"order_changes"},
+                 "order_changes": {"customer_changes", "line_changes"},
+                 "line_changes": {"order_changes", "product_changes"}}
         compute = {"product_changes": self._product_flags, "customer_changes": self._customer_flags,
                    "order_changes": self._order_flags, "line_changes": self._line_flags}
         spark = self.start.products.sparkSession

@@ -272,6 +272,20 @@ SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY orde
        AS rank, companion_id, orders
 FROM pairs QUALIFY rank <= 10""")
 
+APPS_TO_OFFER = with_state("""
+, pairs AS (SELECT l.product_id, m.product_id AS companion_id, count(*) AS orders
+            FROM lines l JOIN lines m ON l.order_id = m.order_id AND l.product_id <> m.product_id
+            GROUP BY ALL)
+, best AS (FROM pairs QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY orders DESC, companion_id) <= 10)
+, has AS (SELECT DISTINCT o.customer_id, l.product_id FROM lines l JOIN orders o ON o.order_id = l.order_id
+          WHERE o.customer_id IS NOT NULL)
+, scored AS (SELECT h.customer_id, b.companion_id, CAST(sum(b.orders) AS BIGINT) AS score
+             FROM has h JOIN best b ON b.product_id = h.product_id
+             WHERE (h.customer_id, b.companion_id) NOT IN (SELECT (customer_id, product_id) FROM has) GROUP BY ALL)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, companion_id) AS INTEGER) AS rank,
+       companion_id AS product_id, p.app, score
+FROM scored LEFT JOIN products p ON p.product_id = companion_id QUALIFY rank <= 5""")
+
 SALES_PER_PLACE = with_state("""
 , placed AS (SELECT z.state, z.city, z.zip, t.customer_id, t.total_price
              FROM totalled t LEFT JOIN customers c ON c.customer_id = t.customer_id LEFT JOIN zips z ON z.zip = c.zip)

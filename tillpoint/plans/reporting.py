@@ -144,6 +144,12 @@ def bought_together(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return sales.bought_together(LoadedState(spark, root).lines, k)
 
 
+def recommend_apps(spark: SparkSession, root: str, n: int = 5, k: int = 10) -> DataFrame:
+    """The ``n`` apps to offer each customer next, from the ``k`` best companions of what they have."""
+    state = LoadedState(spark, root)
+    return sales.recommend_apps(sales.bought_together(state.lines, k), state.lines, state.orders, state.products, n)
+
+
 def sales_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Orders, buyers and revenue by state, city and zip code, with subtotals."""
     state = LoadedState(spark, root)

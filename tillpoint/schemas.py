@@ -187,6 +187,28 @@ PRICE_PERIOD = T.StructType([
     T.StructField("price", MONEY),
 ])
 
+# Changes, stored under each product or order that they touch.
+PRODUCT_LOG = T.StructType([T.StructField("product_id", T.LongType()), *change_schema(PRODUCT_ROW)])
+LINE_LOG = T.StructType([T.StructField("order_id", T.LongType()), *change_schema(LINE_ROW)])
+
+# How many lines of the first load name a product.
+SOLD_PRODUCT = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("lines", T.LongType())])
+
+# Whether a product exists, and at what price, after a change.
+PRICE_STATE = T.StructType([
+    T.StructField("product_id", T.LongType()),
+    T.StructField("seq", T.LongType()),
+    T.StructField("state", T.StructType([T.StructField("exists", T.BooleanType()), T.StructField("price", MONEY)])),
+])
+
+# What line changes made in one hour add to units and revenue.
+HOURLY_SALES = T.StructType([
+    T.StructField("hour", T.TimestampType()),
+    T.StructField("changes", T.LongType()),
+    T.StructField("units", T.LongType()),
+    T.StructField("revenue", TOTAL),
+])
+
 REJECTS = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("src_file", T.StringType()),
@@ -206,5 +228,13 @@ STORED_TABLES = {
     "word_index": WORD_INDEX,
     "price_history": PRICE_HISTORY,
     "price_period": PRICE_PERIOD,
+    "price_change": PRICE_HISTORY,
+    "price_state": PRICE_STATE,
+    "product_log": PRODUCT_LOG,
+    "line_log": LINE_LOG,
+    "sold_product": SOLD_PRODUCT,
+    "first_orders": ORDERS,
+    "order_hour": T.StructType([T.StructField("order_id", T.LongType()), *HOURLY_SALES]),
+    "hourly_sales": HOURLY_SALES,
     "rejects": REJECTS,
 }

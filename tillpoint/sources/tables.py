@@ -101,13 +101,6 @@ class TableStore:
             df = df.select(*schema.fieldNames())
         return df
 
-    def read_at(self, name: str, schema: T.StructType | None, upto: int) -> DataFrame:
-        """The newest complete version of a table that is not newer than ``upto``."""
-        known = [v for v in self.versions(name) if v <= upto]
-        if not known:
-            raise FileNotFoundError(f"table {name} has no version up to {upto} in {self.root}")
-        return self.read(name, schema, known[-1])
-
     def read_parts(self, name: str, schema: T.StructType, before: str, since: str = "") -> DataFrame:
         """Rows of an append-only table from the parts named from ``since`` on and before ``before``.
 
