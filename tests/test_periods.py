@@ -77,7 +77,7 @@ def test_refund_when_a_price_change_arrives_late(spark):
         return spark.createDataFrame(rows, f"applied boolean, role string, seq long, ts timestamp, {value}")
 
     prices = events([(True, "upd", 20, at(1), 5, (2,)), (True, "upd", 30, at(9), 5, (9,)), (False, "upd", 31, at(2), 5, (7,)),
-                     (True, "upd", 21, at(3), 6, (4,))], "product_id long, value struct<price: decimal(12,2)>")
+                     (True, "upd", 21, at(3), 6, (4,))], "product_id long, value struct<price: int>")
     sold = events([(True, "ins", 10, at(3), 1, 5), (True, "ins", 11, at(0), 2, 5), (True, "ins", 22, at(3), 3, 6),
                    (True, "ins", 12, at(3), 4, 5)], "order_id long, product_id long")
     products = spark.createDataFrame([(5, 3), (6, 4)], "product_id long, price int")

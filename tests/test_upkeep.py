@@ -97,6 +97,15 @@ def test_runs_equal_one_change_at_a_time(spark, sf0001, start):
     assert rows_of(kept.find_buyers(words, every=True).collect()) == rows_of(search.search_all(index, terms).collect())
     assert kept.find_buyers([]).count() == 0
 
+    assert rows_of(tables.read("product_name").collect()) == rows_of(upkeep.by_name(tables.read("product")).collect())
+    app = next(r["app"] for r in products.values() if r["app"] and len(r["app"]) > 3)
+    found = kept.find_products(app)
+    assert {r.product_id for r in found.collect()} == {k for k, r in products.items() if r["app"] == app}
+    assert len(found.inputFiles()) < len(tables.read("product_name").inputFiles())
+    for start in (app[:4], app[:1]):
+        assert {r.product_id for r in kept.find_products(start, prefix=True).collect()} == {
+            k for k, r in products.items() if r["app"] and r["app"].startswith(start)}
+
 
 def test_only_changed_buckets_are_written(spark):
     """A run that is cut off leaves the tables as they were."""

@@ -167,7 +167,7 @@ class ChangeState(LoadedState):
         return replay(removals.unionByName(additions), initial, ["order_id", "product_id"], self.width,
                       with_values=self.line_values)
 
-    @property
+    @cached_property
     def final_lines(self) -> DataFrame:
         return self.line_replay.table.select("row.*")
 
@@ -330,9 +330,11 @@ def apply_order_changes(spark: SparkSession, root: str, warehouse: str | None =
 def apply_line_changes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
     state = ChangeState(spark, root, warehouse)
     version = state.store.write("order_line", state.final_lines, schemas.ORDER_LINE)
+    # Totals and summary follow from the lines as stored, which need no second replay.
+    state.final_lines = state.store.read("order_line", schemas.ORDER_LINE, version)
     state.store.write("orders", state.totals_after_line_changes, schemas.ORDERS)
     state.store.write("product_summary", state.summary_after_lines(), schemas.PRODUCT_SUMMARY)
-    return state.store.read("order_line", schemas.ORDER_LINE, version)
+    return state.final_lines
 
 
 def price_in_force_for_line_changes(spark: SparkSession, root: str) -> DataFrame:

@@ -229,6 +229,7 @@ STORED_TABLES = {
     "price_history": PRICE_HISTORY,
     "price_period": PRICE_PERIOD,
     "price_change": PRICE_HISTORY,
+    "product_name": T.StructType([T.StructField("start", T.StringType()), *PRODUCT_ROW]),
     "price_state": PRICE_STATE,
     "product_log": PRODUCT_LOG,
     "line_log": LINE_LOG,
