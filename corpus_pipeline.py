@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint.llm import byte_bpe, decontamination, exact_dedup, ngram_join, toxicity
 from tillpoint.llm.corpus_queries import table, vocabulary
-from tillpoint.llm.words import saved
+from tillpoint.session import saved
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -29,7 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.words import hashed_words, saved, scramble, slices, texts
+from tillpoint.llm.words import hashed_words, scramble, slices, texts
+from tillpoint.session import saved
 
 END = np.uint64(0x656E64)  # ends every text, in place of a word's hash
 BITS_PER_ENTRY = 8

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tillpoint.llm.words import hashed_words, saved, scramble, slices, texts
+from tillpoint.llm.words import hashed_words, scramble, slices, texts
+from tillpoint.session import saved
 
 SHINGLE = 5
 PERCENT = 80

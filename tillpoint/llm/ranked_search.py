@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillpoint.llm.words import letter_words, saved, slices, texts
+from tillpoint.llm.words import letter_words, slices, texts
+from tillpoint.session import saved
 
 TOP = 10
 #: Bytes of query text whose terms are broadcast at a time.

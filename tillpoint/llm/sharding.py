@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from tillpoint.llm.words import saved
+from tillpoint.session import saved
 
 ROUND_BITS = 8
 KEY_BITS = 128

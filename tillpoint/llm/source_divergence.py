@@ -13,7 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillpoint.llm.words import saved, slices
+from tillpoint.llm.words import slices
+from tillpoint.session import saved
 
 #: What lies between two terms: all ASCII characters but letters.
 GAPS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"

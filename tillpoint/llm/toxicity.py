@@ -19,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.llm.words import WordTable, keep_rows, letter_words, saved, slices, texts
+from tillpoint.llm.words import WordTable, keep_rows, letter_words, slices, texts
+from tillpoint.session import saved
 
 #: Common insults; for each list one voter fires if a text has any of them.
 INSULTS = {

@@ -11,7 +11,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpoint.session import fresh_dir
 
 SLICE_BYTES = 2 << 20
 PIECE_BYTES = 1 << 19
@@ -174,13 +173,3 @@ def broadcast_file(df: DataFrame, path: str):
     """The bytes of a vocabulary file on the driver, for all tasks."""
     with open(path, "rb") as file:
         return df.sparkSession.sparkContext.broadcast(file.read())
-
-
-def saved(df: DataFrame, kind: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    Later steps then start from the files, also when an executor is lost.
-    """
-    path = fresh_dir(df.sparkSession, kind)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

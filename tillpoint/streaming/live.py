@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillpoint import schemas
 from tillpoint.operators import changes as ch
 from tillpoint.operators import pricing
-from tillpoint.operators.scan import chunk_width
 from tillpoint.plans.changes import ChangeState
 from tillpoint.plans.state import LoadedState
 from tillpoint.session import checkpoint_dir, fresh_dir
@@ -36,7 +35,7 @@ class PartialState(ChangeState):
     def __init__(self, tables: KeptTables, source: str, changes: DataFrame):
         super().__init__(tables.spark, tables.place, tables.place)
         self.source, self.logged = source, changes
-        self.width = chunk_width(changes, "seq", self.chunks)
+        self.width = ch.key_width({source: changes}, self.chunks)
         self.prices: DataFrame | None = None
 
     def valid(self, source: str) -> DataFrame:
