@@ -111,6 +111,13 @@ def test_shards_have_equal_bytes(spark, none, hot):
     assert sharding.shard_by_bytes(none).count() == 0
 
 
+def test_shards_hold_the_texts(spark):
+    rows = [(1, "one"), (2, None), (3, "zwei ü"), (4, "one")]
+    found = sharding.shard_by_bytes(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    assert sorted((r.doc_id, r.text) for r in found) == rows
+    assert {r.doc_id: r["size"] for r in found} == {1: 4, 2: 1, 3: 8, 4: 4}
+
+
 def test_benchmark_passages(spark, docs, rows, none):
     long_text = dict(rows)[23]
     items = [(1, " ".join(long_text.split()[20:33]).upper()), (2, "ONE, two!"), (3, None), (4, "..."), (None, "12345")]

@@ -88,7 +88,7 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
 def shards_of_equal_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """16 shards whose sizes in bytes are nearly equal."""
     return sharding.shard_by_bytes(table(spark, folder), 16).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 

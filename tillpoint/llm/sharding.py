@@ -72,16 +72,16 @@ def boundaries(keyed: DataFrame, shards: int, tolerance: float) -> list[int]:
 
 
 def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.002) -> DataFrame:
-    """The shard of every row and its place there, with sizes in bytes nearly equal.
+    """Deal every row, with its text, to a shard and a place there, with sizes in bytes nearly equal.
 
-    Columns: doc_id, size (UTF-8 bytes of the text plus 1), text_crc32, shard (from 0) and slot
+    Columns: doc_id, text (as given), size (its UTF-8 bytes plus 1), shard (from 0) and slot
     (0, 1, 2, ... within the shard). A NULL text counts as empty. One row larger than a shard's
     share stays whole. Repeated rows may lie in different shards, each with its own slot.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = saved(docs.select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("high"), F.xxhash64("doc_id", F.lit(1)).alias("low")), "shard-keys")
+    rows = docs.select("doc_id", "text", (F.octet_length(text) + 1).cast("long").alias("size"),
+                       F.xxhash64(text).alias("high"), F.xxhash64("doc_id", F.lit(1)).alias("low"))
+    keyed = saved(rows.drop("doc_id", "text"), "shard-keys")
     # Signed order equals unsigned order once the top bit is flipped.
     order = lambda c: c.bitwiseXOR(F.lit(-(1 << 63)))
     shard = F.lit(0)
@@ -90,14 +90,12 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, tolerance: float = 0.002)
             high, low = (order(F.lit(signed(x))) for x in (edge >> 64, edge & ((1 << 64) - 1)))
             mine = order(F.col("high"))
             shard += ((mine > high) | ((mine == high) & (order(F.col("low")) >= low))).cast("int")
-    dealt = keyed.select("doc_id", "size", "text_crc32", shard.alias("shard"),
-                         F.pmod("low", F.lit(SLOT_GROUPS)).cast("int").alias("part"))
+    group = [shard.alias("shard"), F.pmod("low", F.lit(SLOT_GROUPS)).cast("int").alias("part")]
     # Slots are counted within small even parts of each shard, after the rows of the parts before.
-    starts = (dealt.groupBy("shard", "part").agg(F.count("*").alias("rows"))
+    starts = (keyed.select(group).groupBy("shard", "part").agg(F.count("*").alias("rows"))
               .withColumn("start", F.sum("rows").over(
                   Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)))
               .select("shard", "part", F.coalesce("start", F.lit(0)).alias("start")))
-    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", "text_crc32"))
-    return (dealt.withColumn("place", place).join(starts, ["shard", "part"])
-            .select("doc_id", "size", "text_crc32", "shard",
-                    (F.col("start") + F.col("place") - 1).alias("slot")))
+    place = F.row_number().over(Window.partitionBy("shard", "part").orderBy("doc_id", F.crc32(text)))
+    return (rows.select("doc_id", "text", "size", *group).withColumn("place", place).join(starts, ["shard", "part"])
+            .select("doc_id", "text", "size", "shard", (F.col("start") + F.col("place") - 1).alias("slot")))
