@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillpoint import schemas
 from tillpoint.operators import admission, pricing
-from tillpoint.plans.state import LoadedState
+from tillpoint.plans.state import StoredLoad
 from tillpoint.plans.upkeep import LINE_KEY, accepted_rows, decide
 
 
@@ -17,7 +17,7 @@ def admit_transactions(spark: SparkSession, root: str, warehouse: str | None = N
     ones if nothing is stored yet; rows that are there already stay as they are. New lines are priced from
     the catalogue and new orders totalled. Rejected units' rows are written with their reasons.
     """
-    state = LoadedState(spark, root, warehouse)
+    state = StoredLoad(spark, root, warehouse)
     store, txn = state.store, state.raw("txn_rows")
     decisions, rejected = decide(txn, state.customers, state.orders, state.products)
     new_customers, new_orders, new_lines = accepted_rows(txn, decisions)
@@ -34,6 +34,6 @@ def admit_transactions(spark: SparkSession, root: str, warehouse: str | None = N
 
 def admit_dependent_transactions(spark: SparkSession, root: str) -> DataFrame:
     """Admit units in rounds, letting a unit rely on customers admitted earlier."""
-    state = LoadedState(spark, root)
+    state = StoredLoad(spark, root)
     return admission.admit_in_rounds(state.raw("txn_rows"), state.customers, state.orders,
                                      state.products)
