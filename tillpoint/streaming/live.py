@@ -14,7 +14,7 @@ from tillpoint import schemas
 from tillpoint.operators import changes as ch
 from tillpoint.operators import pricing
 from tillpoint.plans.changes import ChangeState
-from tillpoint.plans.state import LoadedState
+from tillpoint.plans.state import StoredLoad
 from tillpoint.session import checkpoint_dir, fresh_dir
 from tillpoint.sources.kept import KeptTables
 from tillpoint.sources.tables import TableStore
@@ -106,7 +106,7 @@ class LiveSales:
         tables = KeptTables(spark, place)
         if tables.run:
             return
-        loaded = LoadedState(spark, root)
+        loaded = StoredLoad(spark, root)
         tables.create("product", loaded.products)
         lines = loaded.lines
         if with_lines:
