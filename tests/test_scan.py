@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from tillpoint.operators import changes, scan
+from tillpoint.operators import changes, ingest, scan
 from tillpoint.plans.changes import ChangeState
 from tillpoint.operators.scan import Scan, prefix_scan
 
@@ -22,3 +22,32 @@ def test_keys_scanned_whole_or_in_chunks(spark, monkeypatch):
     assert changes.key_width(feed, 4) is None
     monkeypatch.setattr(scan, "WHOLE_KEY_ROWS", 39)
     assert changes.key_width(feed, 4) is not None
+
+
+def test_only_keys_with_frequent_values_are_cut(spark, monkeypatch):
+    lines = spark.createDataFrame([(s, (s, 7), (s, 7)) for s in range(40)],
+                                  "seq long, before struct<order_id long, product_id long>, after struct<order_id long, product_id long>")
+    monkeypatch.setattr(scan, "WHOLE_KEY_ROWS", 39)
+    widths = changes.key_width({"line_changes": lines}, 4)
+    assert set(widths) == {"product_id"}
+    assert scan.width_for(widths, ["order_id", "product_id"]) is None
+
+
+def test_changes_apply_alike_with_a_key_cut_into_chunks(spark, sf0001, monkeypatch):
+    def found():
+        final = ChangeState(spark, sf0001).combined.final
+        return sorted(final.lines.collect()), sorted(final.orders.select("order_id", "total_price").collect(), key=lambda r: r[0])
+
+    whole = found()
+    monkeypatch.setattr(scan, "WHOLE_KEY_ROWS", 20)
+    assert changes.key_width({"line_changes": ChangeState(spark, sf0001).changes("line_changes")}, 4)
+    assert found() == whole
+
+
+def test_first_rows_per_key_need_no_join(spark):
+    rows = spark.createDataFrame([(1, "b", "f", 2), (1, "a", "f", 3), (1, "b", "f", 2), (2, None, "f", 1), (None, "c", "f", 4)],
+                                 "id long, name string, src_file string, line_no long")
+    loaded = ingest.keep_first(rows, ["id"], "names", "id")
+    assert sorted(loaded.rows.collect()) == [(1, "b", "f", 2), (2, None, "f", 1)]
+    assert loaded.rejects.count() == 3
+    assert "Join" not in loaded.rows._jdf.queryExecution().optimizedPlan().toString()
