@@ -51,3 +51,10 @@ def test_first_rows_per_key_need_no_join(spark):
     assert sorted(loaded.rows.collect()) == [(1, "b", "f", 2), (2, None, "f", 1)]
     assert loaded.rejects.count() == 3
     assert "Join" not in loaded.rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_units_are_counted_in_as_many_tasks_as_set(spark):
+    units = spark.createDataFrame([(n % 50, 1) for n in range(200)], "order_id long, product_id long")
+    dealt = ingest.dealt_by_order(units)
+    assert dealt.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert dealt.count() == 200
