@@ -63,10 +63,13 @@ def customer_lifetime_value(products: DataFrame, lines: DataFrame, orders: DataF
     """Per customer: the sum of their line totals, their orders, and the distinct apps they bought."""
     owned = orders.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id")
     placed = owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
+    # Each app name goes by the smallest id that has it, which moves and groups faster than text.
+    names = products.where("app is not null").groupBy("app").agg(F.min("product_id").alias("_app"))
+    apps = products.select("product_id", "app").join(names, "app").select("product_id", "_app")
     bought = (lines.select("order_id", "product_id", "total_price").join(owned, "order_id")
-              .join(products.select("product_id", "app"), "product_id", "left")
-              .groupBy("customer_id", "app").agg(F.sum("total_price").alias("_spent"))
-              .groupBy("customer_id").agg(F.sum("_spent").alias("_spent"), F.count("app").alias("_apps")))
+              .join(apps, "product_id", "left")
+              .groupBy("customer_id", "_app").agg(F.sum("total_price").alias("_spent"))
+              .groupBy("customer_id").agg(F.sum("_spent").alias("_spent"), F.count("_app").alias("_apps")))
     none = F.lit(0)
     return (customers.select("customer_id").join(placed, "customer_id", "left").join(bought, "customer_id", "left")
             .select("customer_id", F.coalesce("_spent", none).cast("decimal(18,2)").alias("lifetime_value"),
