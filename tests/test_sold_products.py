@@ -24,3 +24,11 @@ def test_order_rows_are_looked_up_in_a_set_number_of_tasks(spark):
     assert loaded.rows.where("customer_id is null").count() == 1000
     plan = loaded.rows._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan
+
+
+def test_more_rows_take_more_tasks(spark, monkeypatch):
+    units = spark.range(200).selectExpr("id % 50 AS order_id", "1L AS product_id")
+    monkeypatch.setattr(ingest, "TASK_ROWS", 10)
+    dealt = ingest.dealt_by_order(units)
+    assert dealt.rdd.getNumPartitions() == 20
+    assert dealt.count() == 200
